@@ -203,3 +203,147 @@ def unseen_keys_in_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect, over views named after the input tables).
+# The sequential fit is written out key by key with the shrinkage values as a
+# table, so one statement fits every lambda.
+
+def _model_cte(p: str, train: str, test: str, lams: str) -> str:
+    """CTEs ``{p}b1..{p}b5`` (effects per lambda) and ``{p}sc`` (scored test rows)."""
+    keys = ("item_id", "user_id", "genres", "year_released", "age_at_rating")
+    parts = [f"{p}mu AS (SELECT avg(rating) AS mu, count(*) AS n FROM {train})",
+             f"{p}t0 AS (SELECT t.*, l.lam, t.rating - m.mu AS r0 FROM {train} t, {lams} l, {p}mu m)"]
+    for j, k in enumerate(keys, start=1):
+        parts.append(f"{p}b{j} AS (SELECT lam, {k}, count(*) AS n, sum(r{j - 1}) / (count(*) + lam) AS b "
+                     f"FROM {p}t{j - 1} GROUP BY lam, {k})")
+        if j < len(keys):
+            parts.append(f"{p}t{j} AS (SELECT t.*, t.r{j - 1} - b.b AS r{j} FROM {p}t{j - 1} t JOIN {p}b{j} b "
+                         f"ON t.lam = b.lam AND t.{k} IS NOT DISTINCT FROM b.{k})")
+    joins = " ".join(f"LEFT JOIN {p}b{j} b{j} ON b{j}.lam = l.lam AND b{j}.{k} IS NOT DISTINCT FROM s.{k}"
+                     for j, k in enumerate(keys, start=1))
+    parts.append(f"{p}sc AS (SELECT s.*, l.lam, m.mu AS p0, m.mu + b1.b AS p1, m.mu + b1.b + b2.b AS p2, "
+                 f"m.mu + b1.b + b2.b + b3.b AS p3, m.mu + b1.b + b2.b + b3.b + b4.b AS p4, "
+                 f"m.mu + b1.b + b2.b + b3.b + b4.b + b5.b AS p5 "
+                 f"FROM {test} s CROSS JOIN {lams} l CROSS JOIN {p}mu m {joins})")
+    return ",\n".join(parts)
+
+
+def _rmse_sql(pred: str) -> str:
+    return (f"CASE WHEN count(*) FILTER (WHERE {pred} IS NULL) = 0 AND count(*) > 0 "
+            f"THEN sqrt(avg(power(rating - {pred}, 2))) END")
+
+
+def _methods_cte() -> str:
+    rows = ", ".join(f"({k + 1}, '{m}')" for k, m in enumerate(METHODS))
+    return f"methods AS (SELECT * FROM (VALUES {rows}) AS v(step, method))"
+
+
+def _grid_values() -> str:
+    return ", ".join(f"({lam!r})" for lam in LAMBDA_GRID)
+
+
+_FEATURES_CTE = (
+    "feat AS (SELECT l.user_id, l.item_id, l.rating, l.ts, l.split, l.inner_candidate, it.title, "
+    "it.year_released, it.genres, year(make_timestamp(l.ts * 1000000)) AS year_rated, "
+    "year(make_timestamp(l.ts * 1000000)) - it.year_released AS age_at_rating "
+    "FROM labels l LEFT JOIN items it ON l.item_id = it.item_id)")
+
+_SETS_CTE = (
+    "tr AS (SELECT * FROM feat WHERE split = 'train'), "
+    "te AS (SELECT * FROM feat WHERE split = 'test'), "
+    "dv AS (SELECT * FROM feat WHERE split <> 'validation'), "
+    "va AS (SELECT * FROM feat WHERE split = 'validation'), "
+    "lk AS (SELECT * FROM feat WHERE split = 'train' UNION ALL "
+    "SELECT * FROM feat WHERE inner_candidate), "
+    "zero AS (SELECT CAST(0.0 AS DOUBLE) AS lam), "
+    f"grid AS (SELECT CAST(lam AS DOUBLE) AS lam FROM (VALUES {_grid_values()}) AS g(lam))")
+
+
+def _base_sql() -> str:
+    from starling.plans.ingest import ITEM_FEATURES_CTE
+    from starling.plans.splitting import SPLIT_LABELS_CTE
+    return ("WITH " + SPLIT_LABELS_CTE + ", " + ITEM_FEATURES_CTE + ", " + _FEATURES_CTE + ", "
+            + _SETS_CTE + ", " + _methods_cte())
+
+
+def _ladder_sql(train: str, test: str) -> str:
+    steps = " UNION ALL ".join(
+        f"SELECT {k + 1} AS step, {_rmse_sql(f'p{k}')} AS rmse, count(*) AS n, "
+        f"count(*) FILTER (WHERE p{k} IS NULL) AS n_missing FROM lad_sc" for k in range(6))
+    return (_base_sql() + ",\n" + _model_cte("lad_", train, test, "zero")
+            + f",\nladder AS ({steps})\n"
+            "SELECT CAST(l.step AS INTEGER) AS step, m.method, l.rmse, l.n, l.n_missing "
+            "FROM ladder l JOIN methods m USING (step)")
+
+
+MODEL_SCORES_SQL = _ladder_sql("tr", "te")
+LEAKY_MODEL_SCORES_SQL = _ladder_sql("lk", "te")
+
+
+def _one_step_sql(k: int) -> str:
+    return (f"SELECT method, rmse, n, n_missing FROM ({MODEL_SCORES_SQL}) AS s WHERE step = {k + 1}")
+
+
+MODEL_MEAN_SQL = _one_step_sql(0)
+MODEL_ITEM_SQL = _one_step_sql(1)
+MODEL_USER_SQL = _one_step_sql(2)
+MODEL_GENRES_SQL = _one_step_sql(3)
+MODEL_RELEASE_YEAR_SQL = _one_step_sql(4)
+MODEL_AGE_SQL = _one_step_sql(5)
+
+
+def _tuned_cte(train: str) -> str:
+    return (_model_cte("sw_", train, "te", "grid") + ",\n"
+            f"curve AS (SELECT lam, {_rmse_sql('p5')} AS rmse FROM sw_sc GROUP BY lam),\n"
+            "best AS (SELECT lam, rmse FROM curve WHERE rmse IS NOT NULL ORDER BY rmse, lam LIMIT 1),\n"
+            "chosen AS (SELECT lam FROM best),\n"
+            + _model_cte("fin_", "dv", "va", "chosen"))
+
+
+LAMBDA_SWEEP_SQL = _base_sql() + ",\n" + _tuned_cte("tr") + "\nSELECT lam, rmse FROM curve"
+
+BEST_LAMBDA_SQL = _base_sql() + ",\n" + _tuned_cte("tr") + "\nSELECT lam, rmse FROM best"
+
+FIT_EFFECTS_SQL = _base_sql() + ",\n" + _tuned_cte("tr") + """
+SELECT 0 AS stage, 'mu' AS key_name, CAST(NULL AS VARCHAR) AS key_value, n, mu AS effect FROM fin_mu
+UNION ALL SELECT 1, 'item_id', CAST(item_id AS VARCHAR), n, b FROM fin_b1
+UNION ALL SELECT 2, 'user_id', CAST(user_id AS VARCHAR), n, b FROM fin_b2
+UNION ALL SELECT 3, 'genres', genres, n, b FROM fin_b3
+UNION ALL SELECT 4, 'year_released', CAST(year_released AS VARCHAR), n, b FROM fin_b4
+UNION ALL SELECT 5, 'age_at_rating', CAST(age_at_rating AS VARCHAR), n, b FROM fin_b5
+"""
+
+SCORE_VALIDATION_SQL = _base_sql() + ",\n" + _tuned_cte("tr") + """
+SELECT user_id, item_id, rating, year_released, age_at_rating, genres, p5 AS prediction FROM fin_sc
+"""
+
+SCORE_UNSEEN_AS_ZERO_SQL = _base_sql() + ",\n" + _tuned_cte("tr") + """
+SELECT s.user_id, s.item_id, s.rating, s.year_released, s.age_at_rating, s.genres,
+       m.mu + coalesce(b1.b, 0) + coalesce(b2.b, 0) + coalesce(b3.b, 0) + coalesce(b4.b, 0)
+            + coalesce(b5.b, 0) AS prediction
+FROM va s CROSS JOIN chosen l CROSS JOIN fin_mu m
+LEFT JOIN fin_b1 b1 ON b1.item_id IS NOT DISTINCT FROM s.item_id
+LEFT JOIN fin_b2 b2 ON b2.user_id IS NOT DISTINCT FROM s.user_id
+LEFT JOIN fin_b3 b3 ON b3.genres IS NOT DISTINCT FROM s.genres
+LEFT JOIN fin_b4 b4 ON b4.year_released IS NOT DISTINCT FROM s.year_released
+LEFT JOIN fin_b5 b5 ON b5.age_at_rating IS NOT DISTINCT FROM s.age_at_rating
+"""
+
+
+def _evaluation_sql(train: str) -> str:
+    return (_base_sql() + ",\n" + _tuned_cte(train) + "\n"
+            f"SELECT (SELECT lam FROM chosen) AS lam, {_rmse_sql('p5')} AS rmse, count(*) AS n, "
+            "count(*) FILTER (WHERE p5 IS NULL) AS n_missing, "
+            f"{_rmse_sql('p5')} < 0.86490 AS below_target FROM fin_sc")
+
+
+FINAL_EVALUATION_SQL = _evaluation_sql("tr")
+LEAKY_FINAL_EVALUATION_SQL = _evaluation_sql("lk")
+
+UNSEEN_KEYS_IN_HOLDOUT_SQL = _base_sql() + "\n" + " UNION ALL ".join(
+    f"SELECT '{h}' AS holdout, '{k}' AS key_name, "
+    f"count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM {t} x WHERE x.{k} IS NOT DISTINCT FROM s.{k})) "
+    f"AS n_unseen, count(*) AS n_rows FROM {s} s"
+    for h, s, t in (("test", "te", "tr"), ("validation", "va", "dv"))
+    for k in ("item_id", "user_id", "genres", "year_released", "age_at_rating"))
