@@ -7,9 +7,7 @@ them, and rewrites (overwrite mode) any stage that was cut off mid-write.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +21,18 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on any Hadoop-supported file system."""
-    if urlparse(path).scheme in ("", "file"):
-        return os.path.exists(urlparse(path).path if path.startswith("file:") else path)
     fs, p = _hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder on any Hadoop-supported file system ([] if absent)."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
