@@ -185,3 +185,28 @@ def rmse_columns(label: Column, prediction: Column, suffix: str = "") -> list[Co
 def rmse(df: DataFrame, label: str = "rating", prediction: str = "prediction") -> DataFrame:
     """One row: rmse, n scored rows, n_missing predictions."""
     return df.agg(*rmse_columns(F.col(label), F.col(prediction)))
+
+
+def save_model(model: EffectsModel, folder: str) -> None:
+    """Write mu, the shrinkage values and each typed effect table under ``folder``."""
+    spark = model.effects[0].sparkSession if model.effects else None
+    if spark is None:
+        raise ValueError("a model without keys has nothing to save beyond mu")
+    params = spark.createDataFrame(
+        [(float(model.mu), int(model.n_train), [float(x) for x in model.lams], list(model.keys))],
+        "mu double, n_train bigint, lams array<double>, keys array<string>")
+    params.write.mode("overwrite").parquet(f"{folder}/params")
+    for key, e in zip(model.keys, model.effects):
+        e.write.mode("overwrite").parquet(f"{folder}/effects_{key}")
+
+
+def load_model(spark, folder: str) -> EffectsModel:
+    """Read a model written by ``save_model``."""
+    p = spark.read.parquet(f"{folder}/params").collect()[0]
+    model = EffectsModel(mu=float(p["mu"]), n_train=int(p["n_train"]), lams=tuple(p["lams"]),
+                         keys=tuple(p["keys"]))
+    for key in model.keys:
+        e = spark.read.parquet(f"{folder}/effects_{key}")
+        model.effects.append(e)
+        model.small.append(fits_broadcast(e))
+    return model
