@@ -1,7 +1,8 @@
 """Approximate summaries that stay cheap at any scale.
 
 * distinct counts: HyperLogLog++ sketches merged per partition
-  (``approx_count_distinct``), relative standard deviation 0.5%;
+  (``approx_count_distinct``); rsd 0.01 selects 2^14 registers, a standard
+  error of about 0.8%, so an estimate is within 2% in about 98.6% of runs;
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``) with
   relative rank error 1/accuracy;
 * top items: the exact count per item is a partially aggregated group-by
@@ -20,7 +21,7 @@ from starling.operators.sampling import QUARTILES
 
 
 def approx_distinct_counts(df: DataFrame, cols: Sequence[str] = ("user_id", "item_id"),
-                           names: Sequence[str] = ("n_users", "n_items"), rsd: float = 0.005) -> DataFrame:
+                           names: Sequence[str] = ("n_users", "n_items"), rsd: float = 0.01) -> DataFrame:
     return df.agg(*[F.approx_count_distinct(c, rsd).cast("bigint").alias(n) for c, n in zip(cols, names)])
 
 

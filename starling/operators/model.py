@@ -96,7 +96,8 @@ def training_mean(train: DataFrame, label: str = "rating") -> tuple[float, int]:
 
 def fit_effects(train: DataFrame, keys: Sequence[str] = MODEL_KEYS,
                 lams: Sequence[float] = (0.0,), label: str = "rating",
-                mu: tuple[float, int] | None = None) -> EffectsModel:
+                mu: tuple[float, int] | None = None,
+                write_residuals: bool | None = None) -> EffectsModel:
     """Fit the sequential effects for every shrinkage value in ``lams`` at once."""
     keys = tuple(keys)
     lams = tuple(float(x) for x in lams)
@@ -127,7 +128,7 @@ def fit_effects(train: DataFrame, keys: Sequence[str] = MODEL_KEYS,
         new_res = [(r - F.col(f"e_{i}")).alias(f"_r{i}") for i, r in enumerate(residual)]
         cur = joined.select(label, *keys, *new_res)
         residual = [F.col(f"_r{i}") for i in range(n_l)]
-        if not small:
+        if (not small) if write_residuals is None else write_residuals:
             cur = materialize(cur, f"residual-{key}")
     return model
 
