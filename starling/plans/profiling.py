@@ -104,6 +104,11 @@ def item_count_log_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return histogram(ratings_per_item(spark, data_dir), "n", bins=50, log10=True)
 
 
+def user_count_log_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per user, binned on a log10 scale into 50 bins: how activity spreads over users."""
+    return histogram(ratings_per_user(spark, data_dir), "n", bins=50, log10=True)
+
+
 def popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of log2(count) on mean rating per item with a 95% band."""
     points = item_stats(spark, data_dir).select("mean_rating", F.log2(F.col("n")).alias("log2_n"))
@@ -207,3 +212,6 @@ MARGINAL_EFFECT_HISTOGRAMS_SQL = " UNION ALL ".join(
 
 ITEM_COUNT_LOG_HISTOGRAM_SQL = (_dev_sql() + ", lx AS (SELECT log10(count(*)) AS x FROM dv GROUP BY item_id)"
                                 + _hist_sql("lx", "(max(x) - min(x)) / 49", log10=True))
+
+USER_COUNT_LOG_HISTOGRAM_SQL = (_dev_sql() + ", lx AS (SELECT log10(count(*)) AS x FROM dv GROUP BY user_id)"
+                                + _hist_sql("lx", "(max(x) - min(x)) / 49", log10=True))

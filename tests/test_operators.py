@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starling.functions.stats import t_quantile
 from starling.operators.features import build_features, enrich_ratings, explode_tags, item_features
 from starling.operators.histograms import histogram
+from starling.operators.incremental import latest_ratings
 from starling.operators.joins import rows_not_in
 from starling.operators.model import MissingRatingError, fit_effects, predict, rmse
 from starling.operators.profile import distinct_counts, null_profile, tag_counts
@@ -191,3 +192,31 @@ def test_missing_rating_raises(spark):
     train = spark.createDataFrame([(None, 1), (3.0, 1)], "rating double, item_id bigint")
     with pytest.raises(MissingRatingError):
         fit_effects(train, ("item_id",), (0.0,))
+
+
+def test_latest_ratings_keeps_one_current_row_per_pair(spark):
+    rows = [
+        (1, 10, 3.0, 100), (1, 10, 4.5, 200), (1, 10, 2.0, 150),   # later time wins
+        (2, 10, 1.0, None), (2, 10, 2.0, 50),                       # a time beats no time
+        (3, 11, 2.0, 70), (3, 11, 5.0, 70), (3, 11, 5.0, 70),       # equal times: higher rating
+        (4, 12, 3.5, None),                                         # only row, no time
+    ]
+    got = sorted(tuple(r) for r in latest_ratings(spark.createDataFrame(rows, RATINGS)).collect())
+    assert got == [(1, 10, 4.5, 200, 3), (2, 10, 2.0, 50, 2), (3, 11, 5.0, 70, 3), (4, 12, 3.5, None, 1)]
+
+
+def test_latest_ratings_matches_a_plain_loop(spark, odd):
+    from starling.operators.sampling import model_input
+    from starling.sources.tables import read_ratings
+    df = model_input(read_ratings(spark, odd))
+    best: dict = {}
+    for r in df.collect():
+        k = (r["user_id"], r["item_id"])
+        rank = (r["ts"] is not None, r["ts"] if r["ts"] is not None else 0, r["rating"])
+        n, top, row = best.get(k, (0, None, None))
+        if top is None or rank > top:
+            top, row = rank, (r["rating"], r["ts"])
+        best[k] = (n + 1, top, row)
+    want = sorted((k[0], k[1], row[0], row[1], n) for k, (n, _, row) in best.items())
+    got = sorted(tuple(r) for r in latest_ratings(df).collect())
+    assert got == want
