@@ -9,7 +9,6 @@ of every input file, so a changed input is never served from the cache.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,30 +18,18 @@ from starling.operators.features import build_features
 from starling.operators.materialize import materialize
 from starling.operators.splits import three_way_split
 from starling.sources.tables import read_catalogue, read_ratings, table_path
+from starling.sources.writers import file_fingerprint
 
 _CACHE: dict[tuple, object] = {}
 
 
-def _fingerprint(data_dir: str, names: tuple[str, ...]) -> tuple:
-    out = []
-    for name in names:
-        path = table_path(data_dir, name)
-        if os.path.isdir(path):
-            for root, _, files in os.walk(path):
-                for f in sorted(files):
-                    st = os.stat(os.path.join(root, f))
-                    out.append((f, st.st_size, st.st_mtime_ns))
-        elif os.path.exists(path):
-            st = os.stat(path)
-            out.append((name, st.st_size, st.st_mtime_ns))
-        else:
-            out.append((name, None))
-    return tuple(out)
+def _fingerprint(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> tuple:
+    return tuple((name, file_fingerprint(spark, table_path(data_dir, name))) for name in names)
 
 
 def _cached(spark: SparkSession, data_dir: str, what: str, names: tuple[str, ...], build):
-    key = (spark.sparkContext.applicationId, os.path.realpath(data_dir), what,
-           _fingerprint(data_dir, names))
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), what,
+           _fingerprint(spark, data_dir, names))
     if key not in _CACHE:
         _CACHE[key] = build()
     return _CACHE[key]

@@ -33,6 +33,22 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
+def file_fingerprint(spark: SparkSession, path: str) -> tuple:
+    """(name, length, modification time) of every file under ``path``, sorted.
+
+    Works on any Hadoop-supported file system; an absent path gives ``()``.
+    """
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return ()
+    out = []
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        st = files.next()
+        out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    return tuple(sorted(out))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 

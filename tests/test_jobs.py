@@ -41,3 +41,14 @@ def test_training_job_resumes_after_a_stop(spark, tiny, scratch_dir):
     assert set(os.listdir(work)) >= {"log_ratings", "log_quarantine", "ratings", "catalogue", "split_labels",
                                      "features", "model_scores", "tuning_curve", "model", "predictions",
                                      "evaluation"}
+
+
+def test_file_fingerprint_sees_a_rewritten_table(spark, scratch_dir):
+    from starling.sources.writers import file_fingerprint
+    path = os.path.join(scratch_dir, "t")
+    assert file_fingerprint(spark, path) == ()
+    spark.range(5).write.parquet(path)
+    first = file_fingerprint(spark, path)
+    assert first and all(length >= 0 for _, length, _ in first)
+    spark.range(50).write.mode("overwrite").parquet(path)
+    assert file_fingerprint(spark, path) != first
