@@ -86,9 +86,13 @@ def split_summary(labels: DataFrame) -> DataFrame:
 
 
 def leaky_inner_split(labels: DataFrame) -> DataFrame:
-    """Training set as the original analysis built it: train rows plus every inner
-    candidate appended again, so test rows also sit in training and returned
-    candidates appear twice. Test rows are labelled ``test``; validation is left out."""
+    """A deliberately leaky training set, to measure what a test leak does.
+
+    Train rows plus every inner candidate appended again, so test rows also
+    sit in training and returned candidates appear twice. Test rows are
+    labelled ``test``; validation is left out. Comparing scores on this split
+    with the disjoint one shows how much a leak flatters test error and how it
+    moves the tuned lambda."""
     train = labels.filter(F.col("split") == "train").select(*RATING_COLUMNS)
     again = labels.filter(F.col("inner_candidate")).select(*RATING_COLUMNS)
     test = labels.filter(F.col("split") == "test").select(*RATING_COLUMNS)

@@ -146,7 +146,7 @@ def _leaky_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def leaky_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six-step comparison with test rows inside training, as originally computed."""
+    """The six-step comparison on the leaky split, where test rows also sit in training."""
     train, test = _leaky_sets(spark, data_dir)
     return ladder_scores(train, test)
 
