@@ -91,3 +91,22 @@ def preview(df: DataFrame, order_by: Sequence[str], n: int = 6) -> DataFrame:
     top = df.orderBy(*order).limit(n)
     numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return numbered.select("position", *df.columns)
+
+
+def rating_scale_by_year(ratings: DataFrame, time_col: str = "ts", value_col: str = "rating") -> DataFrame:
+    """Per UTC calendar year of rating: rows, rows on a half step, smallest and
+    largest value and the number of distinct values.
+
+    A rating scale that changes over time (whole stars first, half stars
+    later) shows up as the year where half steps begin; stratifying on
+    quantiles of the value assumes that change is understood. One grouped
+    aggregate over a handful of years, partially aggregated per task.
+    """
+    from starling.functions.timefeatures import utc_year
+    v = F.col(value_col)
+    half = (v * 2) % 2 == 1
+    return ratings.groupBy(utc_year(F.col(time_col)).alias("year_rated")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.count_if(half).cast("bigint").alias("n_half_steps"),
+        F.min(v).alias("min_rating"), F.max(v).alias("max_rating"),
+        F.count_distinct(v).cast("bigint").alias("n_values"))

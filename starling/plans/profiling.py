@@ -109,6 +109,12 @@ def user_count_log_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return histogram(ratings_per_user(spark, data_dir), "n", bins=50, log10=True)
 
 
+def rating_scale_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the rating scale looks in each calendar year, over all usable ratings."""
+    from starling.operators.sampling import model_input
+    return prof.rating_scale_by_year(model_input(read_ratings(spark, data_dir)))
+
+
 def popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of log2(count) on mean rating per item with a 95% band."""
     points = item_stats(spark, data_dir).select("mean_rating", F.log2(F.col("n")).alias("log2_n"))
@@ -215,3 +221,13 @@ ITEM_COUNT_LOG_HISTOGRAM_SQL = (_dev_sql() + ", lx AS (SELECT log10(count(*)) AS
 
 USER_COUNT_LOG_HISTOGRAM_SQL = (_dev_sql() + ", lx AS (SELECT log10(count(*)) AS x FROM dv GROUP BY user_id)"
                                 + _hist_sql("lx", "(max(x) - min(x)) / 49", log10=True))
+
+RATING_SCALE_BY_YEAR_SQL = """
+SELECT CAST(year(make_timestamp(CAST(floor(ts / 86400) * 86400 AS BIGINT) * 1000000)) AS INTEGER) AS year_rated,
+       count(*) AS n,
+       count(*) FILTER (WHERE (rating * 2) % 2 = 1) AS n_half_steps,
+       min(rating) AS min_rating, max(rating) AS max_rating,
+       count(DISTINCT rating) AS n_values
+FROM ratings WHERE rating IS NOT NULL AND NOT isnan(rating)
+GROUP BY 1
+"""
