@@ -84,6 +84,11 @@ def age_marginal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return _marginal(spark, data_dir, "age_at_rating")
 
 
+def year_rated_marginal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean development rating per calendar year rated minus the overall mean: rating drift over time."""
+    return _marginal(spark, data_dir, "year_rated")
+
+
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Development ratings in right-closed bins of width 0.2."""
     return histogram(dev_features(spark, data_dir), "rating", width=0.2)
@@ -205,6 +210,7 @@ ITEM_MARGINAL_EFFECT_SQL = _marginal_sql("item_id")
 USER_MARGINAL_EFFECT_SQL = _marginal_sql("user_id")
 RELEASE_YEAR_MARGINAL_EFFECT_SQL = _marginal_sql("year_released")
 AGE_MARGINAL_EFFECT_SQL = _marginal_sql("age_at_rating")
+YEAR_RATED_MARGINAL_EFFECT_SQL = _marginal_sql("year_rated")
 
 RATING_HISTOGRAM_SQL = _dev_sql() + ", hx AS (SELECT rating AS x FROM dv)" + _hist_sql(
     "hx", "CAST(0.2 AS DOUBLE)")
