@@ -60,6 +60,21 @@ def model_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ladder_step(spark, data_dir, 5)
 
 
+def model_year_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error with the calendar year rated added as a sixth effect after age.
+
+    Ratings drift over time; this measures whether a year-rated effect,
+    fitted on what the five keys leave, lowers the test error further.
+    """
+    train, test = rows_of(spark, data_dir, "train"), rows_of(spark, data_dir, "test")
+    keys = (*MODEL_KEYS, "year_rated")
+    model = fit_effects(train, keys, (0.0,))
+    scored = predict(model, test.select("rating", *keys))
+    return scored.agg(*rmse_columns(F.col("rating"), F.col("prediction"))).select(
+        F.lit("Year rated").alias("method"), "rmse", F.col("n").cast("bigint"),
+        F.col("n_missing").cast("bigint"))
+
+
 def ladder_scores(train: DataFrame, test: DataFrame) -> DataFrame:
     """Six-row comparison of test error as each effect is added (lambda 0).
 
@@ -209,9 +224,9 @@ def unseen_keys_in_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 # The sequential fit is written out key by key with the shrinkage values as a
 # table, so one statement fits every lambda.
 
-def _model_cte(p: str, train: str, test: str, lams: str) -> str:
-    """CTEs ``{p}b1..{p}b5`` (effects per lambda) and ``{p}sc`` (scored test rows)."""
-    keys = ("item_id", "user_id", "genres", "year_released", "age_at_rating")
+def _model_cte(p: str, train: str, test: str, lams: str,
+               keys: tuple[str, ...] = MODEL_KEYS) -> str:
+    """CTEs ``{p}b1..{p}bK`` (effects per lambda) and ``{p}sc`` (scored test rows, p0..pK)."""
     parts = [f"{p}mu AS (SELECT avg(rating) AS mu, count(*) AS n FROM {train})",
              f"{p}t0 AS (SELECT t.*, l.lam, t.rating - m.mu AS r0 FROM {train} t, {lams} l, {p}mu m)"]
     for j, k in enumerate(keys, start=1):
@@ -222,9 +237,10 @@ def _model_cte(p: str, train: str, test: str, lams: str) -> str:
                          f"ON t.lam = b.lam AND t.{k} IS NOT DISTINCT FROM b.{k})")
     joins = " ".join(f"LEFT JOIN {p}b{j} b{j} ON b{j}.lam = l.lam AND b{j}.{k} IS NOT DISTINCT FROM s.{k}"
                      for j, k in enumerate(keys, start=1))
-    parts.append(f"{p}sc AS (SELECT s.*, l.lam, m.mu AS p0, m.mu + b1.b AS p1, m.mu + b1.b + b2.b AS p2, "
-                 f"m.mu + b1.b + b2.b + b3.b AS p3, m.mu + b1.b + b2.b + b3.b + b4.b AS p4, "
-                 f"m.mu + b1.b + b2.b + b3.b + b4.b + b5.b AS p5 "
+    preds = ", ".join(["m.mu AS p0"] + [
+        "m.mu + " + " + ".join(f"b{i}.b" for i in range(1, j + 1)) + f" AS p{j}"
+        for j in range(1, len(keys) + 1)])
+    parts.append(f"{p}sc AS (SELECT s.*, l.lam, {preds} "
                  f"FROM {test} s CROSS JOIN {lams} l CROSS JOIN {p}mu m {joins})")
     return ",\n".join(parts)
 
@@ -285,6 +301,11 @@ def _one_step_sql(k: int) -> str:
     return (f"SELECT method, rmse, n, n_missing FROM ({MODEL_SCORES_SQL}) AS s WHERE step = {k + 1}")
 
 
+MODEL_YEAR_RATED_SQL = (
+    _base_sql() + ",\n" + _model_cte("yr_", "tr", "te", "zero", (*MODEL_KEYS, "year_rated"))
+    + f"\nSELECT 'Year rated' AS method, {_rmse_sql('p6')} AS rmse, count(*) AS n, "
+    "count(*) FILTER (WHERE p6 IS NULL) AS n_missing FROM yr_sc")
+
 MODEL_MEAN_SQL = _one_step_sql(0)
 MODEL_ITEM_SQL = _one_step_sql(1)
 MODEL_USER_SQL = _one_step_sql(2)
