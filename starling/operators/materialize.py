@@ -44,10 +44,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the checkpoint folder and return a scan of it."""
+    """Write ``df`` once as Parquet in a new folder under the checkpoint folder and return a scan of it."""
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

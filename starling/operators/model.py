@@ -189,16 +189,20 @@ def rmse(df: DataFrame, label: str = "rating", prediction: str = "prediction") -
 
 
 def save_model(model: EffectsModel, folder: str) -> None:
-    """Write mu, the shrinkage values and each typed effect table under ``folder``."""
+    """Write each typed effect table, then mu and the shrinkage values, under ``folder``.
+
+    ``params`` is written last, so its ``_SUCCESS`` marks a whole model. An
+    existing folder is never replaced: the write fails instead.
+    """
     spark = model.effects[0].sparkSession if model.effects else None
     if spark is None:
         raise ValueError("a model without keys has nothing to save beyond mu")
     params = spark.createDataFrame(
         [(float(model.mu), int(model.n_train), [float(x) for x in model.lams], list(model.keys))],
         "mu double, n_train bigint, lams array<double>, keys array<string>")
-    params.write.mode("overwrite").parquet(f"{folder}/params")
     for key, e in zip(model.keys, model.effects):
-        e.write.mode("overwrite").parquet(f"{folder}/effects_{key}")
+        e.write.mode("errorifexists").parquet(f"{folder}/effects_{key}")
+    params.write.mode("errorifexists").parquet(f"{folder}/params")
 
 
 def load_model(spark, folder: str) -> EffectsModel:

@@ -36,7 +36,7 @@ from starling.operators.tuning import LAMBDA_GRID, RMSE_TARGET, best_lambda, eva
 from starling.plans.modeling import SCORE_COLUMNS, ladder_scores
 from starling.sources import catalogue_log, rating_log
 from starling.sources.tables import read_catalogue, read_catalogue_lines, read_rating_lines, read_ratings
-from starling.sources.writers import is_complete, stage
+from starling.sources.writers import complete_attempt, new_attempt, stage
 
 
 def run_training_job(spark: SparkSession, data_dir: str, work_dir: str,
@@ -68,9 +68,10 @@ def run_training_job(spark: SparkSession, data_dir: str, work_dir: str,
     best = best_lambda(curve).collect()
     lam = float(best[0]["lam"]) if best else None
 
-    model_dir = f"{w}/model"
-    if not is_complete(spark, f"{model_dir}/params"):
+    model_dir = complete_attempt(spark, f"{w}/model", marker="params")
+    if model_dir is None:
         model = fit_effects(dev, MODEL_KEYS, (lam if lam is not None else 0.0,))
+        model_dir = new_attempt(f"{w}/model")
         save_model(model, model_dir)
     model = load_model(spark, model_dir)
 

@@ -55,10 +55,10 @@ def combine_catalogues(typed: DataFrame, parsed_lines: DataFrame) -> DataFrame:
 
 def ingest_catalogue_log(spark: SparkSession, lines: DataFrame, items_out: str,
                          quarantine_out: str) -> dict[str, int]:
-    """Write parsed items and rejected lines as Parquet tables; return the counts."""
-    write_table(parse_catalogue_lines(lines), items_out)
-    write_table(quarantine_catalogue_lines(lines), quarantine_out)
+    """Write parsed items and rejected lines as new Parquet table attempts; return the counts."""
+    items = write_table(parse_catalogue_lines(lines), items_out)
+    rejected = write_table(quarantine_catalogue_lines(lines), quarantine_out)
     return {
-        "items": spark.read.parquet(items_out).count(),
-        "rejected": spark.read.parquet(quarantine_out).count(),
+        "items": spark.read.parquet(items).count(),
+        "rejected": spark.read.parquet(rejected).count(),
     }

@@ -1,12 +1,16 @@
-"""Idempotent table writes and resumable job stages.
-
-A stage's table is complete when Spark's ``_SUCCESS`` marker exists. A job
-that restarts after a stop reads complete stages back instead of recomputing
-them, and rewrites (overwrite mode) any stage that was cut off mid-write.
+"""Write-once tables and resumable job stages.
+
+Nothing here deletes or overwrites files. Each write goes into a new attempt
+folder (``<table>/attempt-<id>``) and fails rather than replace anything; an
+attempt is complete when Spark's ``_SUCCESS`` marker exists. Readers take the
+first complete attempt by name, so a job that restarts after a stop reads
+complete stages back instead of recomputing them, and a write cut off
+mid-way is simply left aside and redone in a new attempt.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,16 +57,51 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
+ATTEMPT_PREFIX = "attempt-"
+
+
+def new_attempt(path: str) -> str:
+    """A fresh attempt folder under the table folder ``path`` (not created yet)."""
+    return f"{path.rstrip('/')}/{ATTEMPT_PREFIX}{uuid.uuid4().hex}"
+
+
+def complete_attempt(spark: SparkSession, path: str, marker: str = "") -> str | None:
+    """The first complete attempt under ``path`` by name, or None.
+
+    ``marker`` names a sub-folder whose ``_SUCCESS`` marks completion (for
+    attempts made of several tables); by default the attempt's own marker.
+    """
+    base = path.rstrip("/")
+    for name in sorted(list_names(spark, base)):
+        if name.startswith(ATTEMPT_PREFIX):
+            folder = f"{base}/{name}"
+            if is_complete(spark, f"{folder}/{marker}" if marker else folder):
+                return folder
+    return None
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new attempt of the table at ``path``; returns the attempt folder."""
+    target = new_attempt(path)
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(target)
+    return target
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The complete attempt of the table at ``path``."""
+    done = complete_attempt(spark, path)
+    if done is None:
+        raise FileNotFoundError(f"no complete table under {path}")
+    return spark.read.parquet(done)
 
 
 def stage(spark: SparkSession, path: str, build: Callable[[], DataFrame],
           partition_by: list[str] | None = None) -> DataFrame:
-    """Return the table at ``path``, building and writing it first if incomplete."""
-    if not is_complete(spark, path):
-        write_table(build(), path, partition_by)
-    return spark.read.parquet(path)
+    """Return the table at ``path``, building and writing it first if no attempt is complete."""
+    done = complete_attempt(spark, path)
+    if done is None:
+        done = write_table(build(), path, partition_by)
+    return spark.read.parquet(done)

@@ -32,8 +32,8 @@ from starling.operators.model import EffectsModel, predict
 from starling.operators.sampling import model_input
 from starling.sources.rating_log import RATING_COLUMNS, classify_rating_lines
 from starling.sources.tables import LINES_SCHEMA, RATINGS_SCHEMA
-from starling.sources.writers import is_complete, list_names
-from starling.streaming.sources import BATCH_COLUMN, read_batches, read_stream, write_batch
+from starling.sources.writers import list_names
+from starling.streaming.sources import batch_attempts, read_batches, read_stream, write_batch
 
 
 @dataclass
@@ -131,12 +131,10 @@ def _snapshot_writer(folders: StreamFolders, name: str):
 
 def read_latest_snapshot(spark: SparkSession, folders: StreamFolders, name: str,
                          schema: T.StructType) -> DataFrame:
-    table = folders.table(name)
-    done = sorted(int(e.split("=", 1)[1]) for e in list_names(spark, table)
-                  if e.startswith(f"{BATCH_COLUMN}=") and is_complete(spark, os.path.join(table, e)))
+    done = batch_attempts(spark, folders.table(name))
     if not done:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(table, f"{BATCH_COLUMN}={done[-1]}"))
+    return spark.read.schema(schema).parquet(done[-1][1])
 
 
 YEARLY = "yearly_counts"

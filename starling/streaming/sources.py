@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from starling.sources.writers import list_names
+from starling.sources.writers import complete_attempt, list_names, new_attempt
 
 BATCH_COLUMN = "batch_id"
 
@@ -25,13 +25,34 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
+def batch_folder(table_dir: str, batch_id: int) -> str:
+    return os.path.join(table_dir, f"{BATCH_COLUMN}={batch_id}")
+
+
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch into its own folder; a replayed batch overwrites it."""
-    df.write.mode("overwrite").parquet(os.path.join(table_dir, f"{BATCH_COLUMN}={batch_id}"))
+    """Write one micro-batch as a new attempt in its batch folder.
+
+    A replayed batch writes another attempt instead of replacing the first;
+    readers take one complete attempt per batch, so a replay never counts twice.
+    """
+    df.write.mode("errorifexists").parquet(new_attempt(batch_folder(table_dir, batch_id)))
+
+
+def batch_attempts(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    """(batch id, complete attempt folder) of every batch with a complete attempt, by batch id."""
+    out = []
+    for name in list_names(spark, table_dir):
+        if name.startswith(f"{BATCH_COLUMN}="):
+            batch_id = int(name.split("=", 1)[1])
+            done = complete_attempt(spark, batch_folder(table_dir, batch_id))
+            if done is not None:
+                out.append((batch_id, done))
+    return sorted(out)
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """All micro-batch folders of a table (empty frame if none was written yet)."""
-    if not any(e.startswith(f"{BATCH_COLUMN}=") for e in list_names(spark, table_dir)):
+    """One complete attempt of every micro-batch of a table (empty frame if none yet)."""
+    folders = [folder for _, folder in batch_attempts(spark, table_dir)]
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table_dir)
+    return spark.read.schema(schema).parquet(*folders)

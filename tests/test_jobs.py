@@ -9,6 +9,7 @@ from starling.plans.training_job import run_training_job
 from starling.sources.catalogue_log import ingest_catalogue_log
 from starling.sources.rating_log import ingest_rating_log
 from starling.sources.tables import read_catalogue_lines, read_rating_lines
+from starling.sources.writers import complete_attempt, read_table
 from tests.conftest import assert_same_rows
 
 
@@ -17,7 +18,7 @@ def test_rating_log_ingest_writes_both_tables(spark, odd, scratch_dir):
     counts = ingest_rating_log(spark, lines, os.path.join(scratch_dir, "r"), os.path.join(scratch_dir, "q"))
     assert counts["accepted"] + counts["rejected"] == lines.count()
     assert counts["rejected"] > 0
-    reasons = {r["reason"] for r in spark.read.parquet(os.path.join(scratch_dir, "q")).collect()}
+    reasons = {r["reason"] for r in read_table(spark, os.path.join(scratch_dir, "q")).collect()}
     assert reasons <= {"blank", "fields", "id"}
 
 
@@ -30,19 +31,34 @@ def test_catalogue_log_ingest(spark, odd, scratch_dir):
 def test_training_job_resumes_after_a_stop(spark, tiny, scratch_dir):
     work = os.path.join(scratch_dir, "job")
     first = run_training_job(spark, tiny, work).collect()
-    # Pretend the job stopped after the split: later stages are incomplete or gone.
+    # Pretend the job stopped after the split: later stages are gone, and the
+    # feature table was cut off before its write finished.
     for name in ("model_scores", "tuning_curve", "model", "predictions", "evaluation"):
         shutil.rmtree(os.path.join(work, name), ignore_errors=True)
-    os.remove(os.path.join(work, "features", "_SUCCESS"))
-    labels_before = os.path.getmtime(os.path.join(work, "split_labels", "_SUCCESS"))
+    cut_features = complete_attempt(spark, os.path.join(work, "features"))
+    os.remove(os.path.join(cut_features, "_SUCCESS"))
+    labels = complete_attempt(spark, os.path.join(work, "split_labels"))
+    labels_before = os.path.getmtime(os.path.join(labels, "_SUCCESS"))
     second = run_training_job(spark, tiny, work).collect()
-    assert os.path.getmtime(os.path.join(work, "split_labels", "_SUCCESS")) == labels_before
+    assert complete_attempt(spark, os.path.join(work, "split_labels")) == labels
+    assert os.path.getmtime(os.path.join(labels, "_SUCCESS")) == labels_before
+    # The cut-off attempt is left in place, untouched; a new attempt replaced it as the stage's table.
+    assert os.path.isdir(cut_features)
+    assert complete_attempt(spark, os.path.join(work, "features")) not in (None, cut_features)
     assert_same_rows(second, first)
     assert set(os.listdir(work)) >= {"log_ratings", "log_quarantine", "ratings", "catalogue", "split_labels",
                                      "features", "model_scores", "tuning_curve", "model", "predictions",
                                      "evaluation"}
 
 
+def test_a_complete_stage_is_never_rewritten(spark, scratch_dir):
+    from starling.sources.writers import stage
+    path = os.path.join(scratch_dir, "t")
+    first = stage(spark, path, lambda: spark.range(3)).collect()
+    again = stage(spark, path, lambda: spark.range(100)).collect()
+    assert sorted(first) == sorted(again) and len(os.listdir(path)) == 1
+
+
 def test_file_fingerprint_sees_a_rewritten_table(spark, scratch_dir):
     from starling.sources.writers import file_fingerprint
     path = os.path.join(scratch_dir, "t")

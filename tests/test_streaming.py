@@ -89,3 +89,14 @@ def test_yearly_counts_and_histogram_over_batches(spark, odd, scratch_dir, folde
     assert_same_rows(jobs.read_yearly_counts(spark, folders).collect(), expected.collect())
     hist = histogram_fixed_origin(model_input(ratings), "rating", 0.2, 0.5)
     assert_same_rows(jobs.read_rating_histogram(spark, folders).collect(), hist.collect())
+
+
+def test_a_replayed_batch_counts_once(spark, scratch_dir):
+    from starling.streaming.sources import read_batches, write_batch
+    table = os.path.join(scratch_dir, "partials")
+    schema = "item_id bigint, n bigint"
+    write_batch(spark.createDataFrame([(1, 2)], schema), table, 0)
+    write_batch(spark.createDataFrame([(1, 2)], schema), table, 0)   # the same batch, replayed
+    write_batch(spark.createDataFrame([(2, 5)], schema), table, 1)
+    got = sorted(tuple(r) for r in read_batches(spark, table, spark.createDataFrame([], schema).schema).collect())
+    assert got == [(1, 2), (2, 5)]
