@@ -81,6 +81,18 @@ def tag_counts(df: DataFrame, col: str = "genres") -> DataFrame:
     return tags.groupBy("tag").agg(F.sum("_n").cast("bigint").alias("n"))
 
 
+def tag_marginal_effect(df: DataFrame, mu: float, col: str = "genres", value: str = "rating") -> DataFrame:
+    """Mean value per single pipe-separated tag minus ``mu``; a row counts once per tag.
+
+    Sums and counts are taken per whole tag string first (a small table), and
+    only those partial sums are exploded, so rows are never multiplied.
+    """
+    per_string = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+    tags = per_string.select(F.explode_outer(F.split(F.col(col), r"\|", -1)).alias("tag"), "_n", "_s")
+    return tags.groupBy("tag").agg(F.sum("_n").cast("bigint").alias("n"), F.sum("_s").alias("_s")).select(
+        "tag", "n", (F.col("_s") / F.col("n") - F.lit(mu)).alias("effect"))
+
+
 def preview(df: DataFrame, order_by: Sequence[str], n: int = 6) -> DataFrame:
     """First ``n`` rows in the stated order (NULLs first), numbered 1..n.
 

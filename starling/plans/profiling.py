@@ -89,6 +89,11 @@ def year_rated_marginal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return _marginal(spark, data_dir, "year_rated")
 
 
+def tag_marginal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean development rating per single genre tag minus the overall mean."""
+    return prof.tag_marginal_effect(dev_features(spark, data_dir), dev_mean(spark, data_dir))
+
+
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Development ratings in right-closed bins of width 0.2."""
     return histogram(dev_features(spark, data_dir), "rating", width=0.2)
@@ -237,3 +242,9 @@ SELECT CAST(year(make_timestamp(CAST(floor(ts / 86400) * 86400 AS BIGINT) * 1000
 FROM ratings WHERE rating IS NOT NULL AND NOT isnan(rating)
 GROUP BY 1
 """
+
+TAG_MARGINAL_EFFECT_SQL = _dev_sql() + """
+, tg AS (SELECT unnest(CASE WHEN genres IS NULL THEN [CAST(NULL AS VARCHAR)] ELSE string_split(genres, '|') END) AS tag,
+                rating FROM dv)
+SELECT tag, count(*) AS n, avg(rating) - (SELECT mu FROM dmu) AS effect FROM tg GROUP BY tag
+"""
