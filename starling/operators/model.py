@@ -22,8 +22,12 @@ Scale. Each effect table is written to the checkpoint folder, so later stages
 read a short plan. An effect table whose written size is within the session's
 broadcast threshold (measured from its files, not assumed) is joined by
 broadcast; a larger one (items or users at scale) is joined by shuffle, with
-AQE splitting skewed partitions, and the residual table is then written once
-so that the next stages do not repeat that shuffle.
+AQE splitting skewed partitions. The residual table carries one value per
+shrinkage value, so it is much wider than the training rows: it is written
+only once its plan holds two shuffle joins. Until then a later stage re-runs
+the one shuffle join over the narrow training rows, which costs less than
+writing and reading the wide table; after it, every later stage reads the
+written table.
 """
 
 from __future__ import annotations
@@ -108,6 +112,7 @@ def fit_effects(train: DataFrame, keys: Sequence[str] = MODEL_KEYS,
     n_l = len(lams)
     cur = train.select(label, *keys).withColumn("_r0", F.col(label) - F.lit(mu_value))
     residual = [F.col("_r0")] * n_l
+    pending = 0  # shuffle joins in the plan of ``cur`` since it was last written
     for j, key in enumerate(keys):
         if j == 0:
             agg = cur.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum("_r0").alias("_s"))
@@ -128,8 +133,10 @@ def fit_effects(train: DataFrame, keys: Sequence[str] = MODEL_KEYS,
         new_res = [(r - F.col(f"e_{i}")).alias(f"_r{i}") for i, r in enumerate(residual)]
         cur = joined.select(label, *keys, *new_res)
         residual = [F.col(f"_r{i}") for i in range(n_l)]
-        if (not small) if write_residuals is None else write_residuals:
+        pending += 0 if small else 1
+        if (pending >= 2) if write_residuals is None else write_residuals:
             cur = materialize(cur, f"residual-{key}")
+            pending = 0
     return model
 
 

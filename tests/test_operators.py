@@ -23,6 +23,8 @@ from starling.operators.trend import linear_trend
 from starling.sources.catalogue_log import parse_catalogue_lines
 from starling.sources.rating_log import parse_rating_lines, quarantine_rating_lines
 
+from tests.conftest import assert_same_rows
+
 RATINGS = "user_id bigint, item_id bigint, rating double, ts bigint"
 CATALOGUE = "item_id bigint, title string, genres string"
 
@@ -220,3 +222,21 @@ def test_latest_ratings_matches_a_plain_loop(spark, odd):
     want = sorted((k[0], k[1], row[0], row[1], n) for k, (n, _, row) in best.items())
     got = sorted(tuple(r) for r in latest_ratings(df).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("write_residuals", [None, True, False])
+def test_fit_without_broadcast_matches_the_broadcast_fit(spark, tiny, write_residuals):
+    from starling.operators.model import MODEL_KEYS
+    from starling.plans.inputs import rows_of
+    train = rows_of(spark, tiny, "train")
+    lams = (0.0, 0.5, 3.0)
+    expected = fit_effects(train, MODEL_KEYS, lams)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = fit_effects(train, MODEL_KEYS, lams, write_residuals=write_residuals)
+        assert not any(shuffled.small)
+        for i in range(len(lams)):
+            assert_same_rows([tuple(r) for r in shuffled.long_table(i).collect()],
+                             [tuple(r) for r in expected.long_table(i).collect()], places=9)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
