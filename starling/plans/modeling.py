@@ -197,6 +197,26 @@ def holdout_error_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def error_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation error of the final model by how active each user is in training.
+
+    A user's activity is their number of development rows (the final model's
+    training set); band k holds users with 2^k to 2^(k+1) - 1 of them. One row
+    per band: users, validation rows, missing predictions and RMSE (NULL if a
+    prediction is missing). The activity counts are one grouped aggregate,
+    joined to the validation rows by user.
+    """
+    activity = rows_of(spark, data_dir, "dev").groupBy("user_id").agg(F.count(F.lit(1)).alias("_act"))
+    scored = score_validation(spark, data_dir).join(activity, "user_id", "left")
+    band = F.floor(F.log2(F.col("_act"))).cast("int")
+    g = scored.groupBy(band.alias("band")).agg(
+        F.count_distinct("user_id").cast("bigint").alias("n_users"),
+        *rmse_columns(F.col("rating"), F.col("prediction")))
+    return g.select("band", F.pow(F.lit(2), F.col("band")).cast("bigint").alias("min_ratings"),
+                    (F.pow(F.lit(2), F.col("band") + 1).cast("bigint") - 1).alias("max_ratings"),
+                    "n_users", F.col("n").cast("bigint"), F.col("n_missing").cast("bigint"), "rmse")
+
+
 def unseen_keys_in_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out rows whose key value never occurs in the matching training rows.
 
@@ -368,3 +388,13 @@ UNSEEN_KEYS_IN_HOLDOUT_SQL = _base_sql() + "\n" + " UNION ALL ".join(
     f"AS n_unseen, count(*) AS n_rows FROM {s} s"
     for h, s, t in (("test", "te", "tr"), ("validation", "va", "dv"))
     for k in ("item_id", "user_id", "genres", "year_released", "age_at_rating"))
+
+ERROR_BY_USER_ACTIVITY_SQL = _base_sql() + ",\n" + _tuned_cte("tr") + """,
+act AS (SELECT user_id, count(*) AS a FROM dv GROUP BY user_id),
+banded AS (SELECT s.user_id, s.rating, s.p5 AS prediction, CAST(floor(log2(act.a)) AS INTEGER) AS band
+           FROM fin_sc s LEFT JOIN act ON s.user_id = act.user_id)
+SELECT band, CAST(power(2, band) AS BIGINT) AS min_ratings, CAST(power(2, band + 1) - 1 AS BIGINT) AS max_ratings,
+       count(DISTINCT user_id) AS n_users, count(*) AS n, count(*) FILTER (WHERE prediction IS NULL) AS n_missing,
+       """ + _rmse_sql("prediction") + """ AS rmse
+FROM banded GROUP BY band
+"""
