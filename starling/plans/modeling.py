@@ -75,13 +75,13 @@ def model_year_rated(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("n_missing").cast("bigint"))
 
 
-def ladder_scores(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Six-row comparison of test error as each effect is added (lambda 0).
+def ladder_scores(train: DataFrame, test: DataFrame, lam: float = 0.0) -> DataFrame:
+    """Six-row comparison of test error as each effect is added (shrinkage ``lam``).
 
     The k-key model is the first k stages of the five-key fit, so one fit and
     one scoring pass give all six errors in a single aggregate.
     """
-    model = fit_effects(train, MODEL_KEYS, (0.0,))
+    model = fit_effects(train, MODEL_KEYS, (float(lam),))
     scored = predict(model, test.select("rating", *MODEL_KEYS), prefix_lengths=range(6))
     aggs = []
     for k in range(6):
@@ -100,6 +100,17 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return ladder_scores(rows_of(spark, data_dir, "train"), rows_of(spark, data_dir, "test"))
 
 
+def tuned_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six-step test-error comparison at the tuned shrinkage instead of zero.
+
+    Set beside ``model_scores`` it shows what shrinkage adds at each step.
+    """
+    lam = tuned_lambda(spark, data_dir)
+    lam = lam if lam is not None else 0.0
+    scores = ladder_scores(rows_of(spark, data_dir, "train"), rows_of(spark, data_dir, "test"), lam)
+    return scores.select("step", "method", F.lit(lam).cast("double").alias("lam"), "rmse", "n", "n_missing")
+
+
 def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE of the five-effect model for each of the 33 default lambdas."""
     def build():
@@ -303,12 +314,15 @@ def _base_sql() -> str:
             + _SETS_CTE + ", " + _methods_cte())
 
 
-def _ladder_sql(train: str, test: str) -> str:
-    steps = " UNION ALL ".join(
+def _ladder_steps(p: str) -> str:
+    return " UNION ALL ".join(
         f"SELECT {k + 1} AS step, {_rmse_sql(f'p{k}')} AS rmse, count(*) AS n, "
-        f"count(*) FILTER (WHERE p{k} IS NULL) AS n_missing FROM lad_sc" for k in range(6))
+        f"count(*) FILTER (WHERE p{k} IS NULL) AS n_missing FROM {p}sc" for k in range(6))
+
+
+def _ladder_sql(train: str, test: str) -> str:
     return (_base_sql() + ",\n" + _model_cte("lad_", train, test, "zero")
-            + f",\nladder AS ({steps})\n"
+            + f",\nladder AS ({_ladder_steps('lad_')})\n"
             "SELECT CAST(l.step AS INTEGER) AS step, m.method, l.rmse, l.n, l.n_missing "
             "FROM ladder l JOIN methods m USING (step)")
 
@@ -398,3 +412,11 @@ SELECT band, CAST(power(2, band) AS BIGINT) AS min_ratings, CAST(power(2, band +
        """ + _rmse_sql("prediction") + """ AS rmse
 FROM banded GROUP BY band
 """
+
+TUNED_MODEL_SCORES_SQL = (
+    _base_sql() + ",\n" + _tuned_cte("tr") + ",\n"
+    "tuned AS (SELECT coalesce((SELECT lam FROM chosen), CAST(0.0 AS DOUBLE)) AS lam),\n"
+    + _model_cte("tl_", "tr", "te", "tuned")
+    + f",\nladder AS ({_ladder_steps('tl_')})\n"
+    "SELECT CAST(l.step AS INTEGER) AS step, m.method, (SELECT lam FROM tuned) AS lam, l.rmse, l.n, l.n_missing "
+    "FROM ladder l JOIN methods m USING (step)")
