@@ -1,8 +1,8 @@
 """Physical plans: built-in expressions only, no cross products, pruned scans.
 
 Every analysis is planned on the smallest tables and its executed plan is
-checked for Python evaluation nodes and cartesian products; two scans are
-checked for column pruning.
+checked for Python evaluation nodes, cartesian products and nested-loop
+joins; two scans are checked for column pruning.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ ANALYSES = sorted(
      and inspect.signature(fn).return_annotation in ("DataFrame", DataFrame)),
     key=lambda t: (t[0], t[1]))
 
-FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct")
+FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 def _plan(df) -> str:
