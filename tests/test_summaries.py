@@ -94,3 +94,13 @@ def test_t_quantile_known_values():
     assert t_quantile(0.975, 10) == pytest.approx(2.228138852, rel=1e-8)
     assert t_quantile(0.975, 1) == pytest.approx(12.70620474, rel=1e-8)
     assert t_quantile(0.975, 1000) == pytest.approx(1.962339081, rel=1e-8)
+
+
+def test_tuned_ladder_ends_at_the_best_sweep_score(spark, tiny):
+    best = modeling.best_lambda(spark, tiny).collect()[0]
+    rows = {r["step"]: r for r in modeling.tuned_model_scores(spark, tiny).collect()}
+    assert sorted(rows) == [1, 2, 3, 4, 5, 6]
+    assert rows[6]["lam"] == best["lam"]
+    assert rows[6]["rmse"] == pytest.approx(best["rmse"], rel=1e-9)
+    zero = {r["step"]: r["rmse"] for r in modeling.model_scores(spark, tiny).collect()}
+    assert rows[1]["rmse"] == pytest.approx(zero[1], rel=1e-12)   # the mean is never shrunk
