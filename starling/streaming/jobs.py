@@ -28,11 +28,11 @@ from starling.functions.bins import bin_index, bin_origin
 from starling.functions.timefeatures import utc_year
 from starling.operators.features import item_features
 from starling.operators.histograms import counts_to_histogram
+from starling.operators.joins import join_null_safe
 from starling.operators.model import EffectsModel, predict
 from starling.operators.sampling import model_input
 from starling.sources.rating_log import RATING_COLUMNS, classify_rating_lines
 from starling.sources.tables import LINES_SCHEMA, RATINGS_SCHEMA
-from starling.sources.writers import list_names
 from starling.streaming.sources import batch_attempts, read_batches, read_stream, write_batch
 
 
@@ -191,29 +191,47 @@ SCORES = "scores"
 SCORE_COLUMNS = ("user_id", "item_id", "ts", "rating", "prediction")
 
 
+def _effects_for_batch(model: EffectsModel, batch: DataFrame) -> EffectsModel:
+    """The model with each effect table too large to broadcast cut down to the
+    key values that occur in ``batch`` (a semi join against the batch's
+    distinct keys, which scans the large table once instead of shuffling it)."""
+    effects = []
+    for key, e, small in zip(model.keys, model.effects, model.small):
+        effects.append(e if small else join_null_safe(e, batch.select(key).distinct(), [key], "left_semi"))
+    return EffectsModel(mu=model.mu, n_train=model.n_train, lams=model.lams, keys=model.keys,
+                        effects=effects, small=list(model.small))
+
+
 def score_ratings(spark: SparkSession, source: str, model: EffectsModel, catalogue: DataFrame,
                   folders: StreamFolders, available_now: bool = True,
                   max_files_per_trigger: int | None = None, processing_time: str | None = None):
     """Predict arriving raw rating lines with a fitted model (NULL for an unseen key value).
 
-    The catalogue's item features and the model's effect tables are static
-    sides of stream-static joins; the file sink commits each batch once.
+    The catalogue's item features are the static side of a stream-static join.
+    Each micro-batch is scored against the model's effect tables: small ones
+    are broadcast, and large ones (users or items at scale) are first cut down
+    to the batch's own key values, so a batch never shuffles a whole effect
+    table. Each batch is written as a new attempt of its batch folder.
     """
     lines = read_stream(spark, source, LINES_SCHEMA, max_files_per_trigger)
     parsed = classify_rating_lines(lines).filter(F.col("reason").isNull()).select(*RATING_COLUMNS)
     feats = parsed.join(item_features(catalogue).select("item_id", "genres", "year_released"), "item_id", "left")
     feats = feats.withColumn("year_rated", utc_year(F.col("ts"))).withColumn(
         "age_at_rating", F.col("year_rated") - F.col("year_released"))
-    scored = predict(model, feats).select(*SCORE_COLUMNS)
-    writer = (scored.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", os.path.join(folders.checkpoint, "score-ratings"))
-              .option("path", folders.table(SCORES)))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        scored = predict(_effects_for_batch(model, batch), batch).select(*SCORE_COLUMNS)
+        write_batch(scored, folders.table(SCORES), batch_id)
+
+    writer = feats.writeStream.foreachBatch(per_batch).option(
+        "checkpointLocation", os.path.join(folders.checkpoint, "score-ratings"))
     return _run(writer, available_now, processing_time)
 
 
+SCORE_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
+                             T.StructField("ts", T.LongType()), T.StructField("rating", T.DoubleType()),
+                             T.StructField("prediction", T.DoubleType())])
+
+
 def read_scores(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    table = folders.table(SCORES)
-    if "_spark_metadata" not in list_names(spark, table):
-        schema = "user_id bigint, item_id bigint, ts bigint, rating double, prediction double"
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(table).select(*SCORE_COLUMNS)
+    return read_batches(spark, folders.table(SCORES), SCORE_SCHEMA).select(*SCORE_COLUMNS)

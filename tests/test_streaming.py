@@ -100,3 +100,19 @@ def test_a_replayed_batch_counts_once(spark, scratch_dir):
     write_batch(spark.createDataFrame([(2, 5)], schema), table, 1)
     got = sorted(tuple(r) for r in read_batches(spark, table, spark.createDataFrame([], schema).schema).collect())
     assert got == [(1, 2), (2, 5)]
+
+
+def test_scoring_with_large_effect_tables_matches_broadcast_scoring(spark, tiny, scratch_dir):
+    from starling.operators.model import EffectsModel
+    from starling.plans import modeling, streams
+    from starling.sources.tables import read_catalogue, table_path
+    model = modeling.final_model(spark, tiny)
+    large = EffectsModel(mu=model.mu, n_train=model.n_train, lams=model.lams, keys=model.keys,
+                         effects=list(model.effects), small=[False] * len(model.keys))
+    folders = jobs.StreamFolders(output=os.path.join(scratch_dir, "out"),
+                                 checkpoint=os.path.join(scratch_dir, "progress"))
+    jobs.score_ratings(spark, table_path(tiny, "rating_lines"), large, read_catalogue(spark, tiny), folders)
+    got = [tuple(r) for r in jobs.read_scores(spark, folders).collect()]
+    want = [tuple(r) for r in streams.stream_score_ratings(spark, tiny).collect()]
+    assert len(got) == len(want) > 0
+    assert_same_rows(got, want)
