@@ -177,8 +177,9 @@ def _hits(keys: np.ndarray, filters: dict[int, np.ndarray], n_shards: int) -> np
 
 
 def drop_shared_lines(docs: DataFrame, references: DataFrame, filters: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
-    """(doc_id, text, n_lines, n_dropped) for every row of ``docs`` (doc_id, text), which ``references`` must count.
+    """(doc, text, n_lines, n_dropped) for every row of ``docs`` (text and more), which ``references`` must count.
 
+    ``doc`` holds the row's other columns, so their names can't clash with the new ones.
     Lines whose key at least ``min_docs`` documents hold are dropped; the
     others stay as they are, joined by line feeds. Blank lines always stay. A
     NULL or empty text is one empty line. Filters larger than ``FILTER_BYTES``
@@ -196,7 +197,7 @@ def drop_shared_lines(docs: DataFrame, references: DataFrame, filters: DataFrame
         passes[-1].append(row["shard"])
         room -= row["size"]
 
-    kept = docs.select(F.col("doc_id").cast("long"), "text", F.lit(None).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_dropped"))
+    kept = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"), "text", F.lit(None).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_dropped"))
     for shards in passes:
         cells = {r["shard"]: np.frombuffer(r["cells"], "u4") for r in filters.where(F.col("shard").isin(shards)).collect()}
         held = spark.sparkContext.broadcast(cells)  # at most FILTER_BYTES, or one shard
@@ -222,10 +223,10 @@ def drop_shared_lines(docs: DataFrame, references: DataFrame, filters: DataFrame
                 had = [a if b is None else b for a, b in zip(map(len, lines), batch.column("n_lines").to_pylist())]
                 dropped = [n + len(a) - len(b) for n, a, b in zip(batch.column("n_dropped").to_pylist(), lines, left)]
                 text = pa.array([b"\n".join(x) for x in left], pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), text, pa.array(had, pa.int64()), pa.array(dropped, pa.int64())],
-                                                 ["doc_id", "text", "n_lines", "n_dropped"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc"), text, pa.array(had, pa.int64()), pa.array(dropped, pa.int64())],
+                                                 ["doc", "text", "n_lines", "n_dropped"])
 
-        kept = kept.mapInArrow(drop, "doc_id long, text string, n_lines long, n_dropped long")
+        kept = kept.mapInArrow(drop, kept.schema)
         if len(passes) > 1:
             kept = materialize(kept, "kept-lines")
     return kept
@@ -240,4 +241,4 @@ def dedup_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
 
 def kept_lines(spark: SparkSession, folder: str) -> DataFrame:
     return (dedup_lines(read_table(spark, folder, "documents"))
-            .select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")))
+            .select("doc.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")))
