@@ -6,18 +6,17 @@ most four right-closed bands, the first including the minimum; a row's
 stratum is the number of interior breaks strictly below its value.
 
 Quota. In a stratum of n_s rows exactly ceil(p * n_s) rows are drawn: those
-with the smallest seeded digest (see ``starling.functions.hashing``). Ties
-between equal digests (identical rows) are broken by a per-row id, so the
-draw is exact even when one group of copies holds a large share of a stratum.
-
-At scale a window ``row_number() over (partition by stratum order by digest)``
-would sort every row of a stratum in one task. Instead the threshold key of
-each stratum is found by descending through key prefixes: one aggregate
-counts rows per (stratum, next prefix chunk) inside the current boundary
-prefix, the driver keeps only the chunk that holds the quota boundary, and
-this repeats until the boundary prefix holds few enough rows to rank them
-exactly. The drawn rows are then those with a key at or below the threshold:
-a narrow filter, with no join and no shuffle of the full table.
+with the smallest seeded digest (see ``starling.functions.hashing``). Rows
+with equal digests are ordered by their value, and identical rows by a per-row
+id, so the draw is exact even when one group of copies holds a large share of
+a stratum, and does not depend on the order of the input.
+
+No stratum is sorted. Each row's key is a text that is unique to it, and the
+key at which a stratum's quota is full is found by reading keys from the left:
+one aggregate counts the rows per next few characters, and only the rows that
+share the characters around the quota are counted further. The drawn rows are
+those with a key below that threshold: a filter, with no join, no window and
+no shuffle of the table.
 
 Hold-out. A drawn row is held out only if its user and its item both occur
 among the rows not drawn (checked once, not iterated); the other drawn rows
@@ -30,17 +29,18 @@ import bisect
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling.functions.hashing import sample_digest
 from starling.operators.joins import join_null_safe
+from starling.operators.materialize import materialize
 
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 ROW_ID = "_row_id"
 KEY_CHUNK = 3            # hex characters per descent level: 4096-way fan-out
-DEFAULT_RANK_ROWS = 2_000_000
 
 
 def with_row_id(df: DataFrame) -> DataFrame:
@@ -54,20 +54,6 @@ def model_input(ratings: DataFrame, value_col: str = "rating") -> DataFrame:
     return ratings.filter(v.isNotNull() & ~F.isnan(v))
 
 
-def quantile_breaks(df: DataFrame, value_col: str = "rating",
-                    probs: Sequence[float] = QUARTILES) -> list[float]:
-    """Distinct exact quantiles of the column, ascending.
-
-    Spark's exact ``percentile`` aggregates partially per partition (a map of
-    distinct value -> count) before one small merge.
-    """
-    row = df.agg(F.percentile(F.col(value_col), F.array(*[F.lit(float(p)) for p in probs]))
-                 .alias("q")).collect()[0]
-    if row["q"] is None:
-        return []
-    return sorted(set(float(v) for v in row["q"]))
-
-
 def _interpolated_quantile(values: list[float], cum: list[int], n: int, q: float) -> float:
     """Type-7 quantile (position 1 + q(n-1)) from sorted distinct values and cumulative counts."""
     h = q * (n - 1)
@@ -84,37 +70,24 @@ def _interpolated_quantile(values: list[float], cum: list[int], n: int, q: float
     return a + frac * (b - a)
 
 
-def breaks_and_sizes(df: DataFrame, value_col: str = "rating", probs: Sequence[float] = QUARTILES,
-                     max_distinct: int = 100_000) -> tuple[list[float], dict[int, int]]:
-    """Quantile breaks and stratum sizes.
+def breaks_and_sizes(df: DataFrame, value_col: str = "rating",
+                     probs: Sequence[float] = QUARTILES) -> tuple[list[float], dict[int, int]]:
+    """Exact quantile breaks and stratum sizes, from one count per distinct value.
 
-    Rating scales have few distinct values, so one grouped count per value
-    (partially aggregated, at most ``max_distinct`` rows fetched) gives both
-    the exact quantiles and the stratum sizes in a single job. A column with
-    more distinct values falls back to the ``percentile`` aggregate and a
-    grouped count per stratum.
+    The column must be a rating scale: its distinct values, one row each, go to the driver.
     """
-    counts = (df.groupBy(F.col(value_col).alias("v")).agg(F.count(F.lit(1)).alias("n"))
-              .limit(max_distinct + 1).collect())
-    if len(counts) <= max_distinct:
-        pairs = sorted((float(r["v"]), int(r["n"])) for r in counts)
-        if not pairs:
-            return [], {}
-        values = [v for v, _ in pairs]
-        cum, total = [], 0
-        for _, c in pairs:
-            total += c
-            cum.append(total)
-        brk = sorted(set(_interpolated_quantile(values, cum, total, float(q)) for q in probs))
-        sizes: dict[int, int] = {}
-        interior = brk[1:-1]
-        for v, c in pairs:
-            st = sum(1 for b in interior if v > b)
-            sizes[st] = sizes.get(st, 0) + c
-        return brk, sizes
-    brk = quantile_breaks(df, value_col, probs)
-    rows = df.groupBy(stratum_of(F.col(value_col), brk).alias("s")).count().collect()
-    return brk, {int(r["s"]): int(r["count"]) for r in rows}
+    counts = df.groupBy(F.col(value_col).alias("v")).agg(F.count(F.lit(1)).alias("n")).collect()
+    pairs = sorted((float(r["v"]), int(r["n"])) for r in counts)
+    if not pairs:
+        return [], {}
+    values = [v for v, _ in pairs]
+    cum = list(accumulate(n for _, n in pairs))
+    brk = sorted({_interpolated_quantile(values, cum, cum[-1], float(q)) for q in probs})
+    sizes: dict[int, int] = {}
+    for v, n in pairs:
+        st = sum(v > b for b in brk[1:-1])
+        sizes[st] = sizes.get(st, 0) + n
+    return brk, sizes
 
 
 def stratum_of(value: Column, breaks: Sequence[float]) -> Column:
@@ -131,97 +104,71 @@ def quota(n: int, p: float) -> int:
     return math.ceil(Fraction(str(p)) * n)
 
 
-def _sample_key(seed: int, salt: str, id_cols: Sequence[str]) -> Column:
-    """Digest followed by the zero-padded row id: unique per row, ordered by digest first."""
-    return F.concat(sample_digest(seed, salt, *id_cols), F.lpad(F.hex(F.col(ROW_ID)), 16, "0"))
-
-
-def _in_prefix(prefixes: dict[int, str]) -> Column:
-    cond = F.lit(False)
-    for s, pre in prefixes.items():
-        cond = cond | ((F.col("_stratum") == s) & F.col("_key").startswith(pre))
-    return cond
+def _sample_key(seed: int, salt: str, id_cols: Sequence[str], value_col: str) -> Column:
+    """Digest, value and row id as fixed-width text: unique per row and ordered in that sequence."""
+    micros = F.round(F.col(value_col) * 1_000_000).cast("long") + F.lit(1 << 62)
+    return F.concat(sample_digest(seed, salt, *id_cols), F.lpad(F.hex(micros), 16, "0"),
+                    F.lpad(F.hex(F.col(ROW_ID)), 16, "0"))
 
 
-def _boundary_prefixes(keyed: DataFrame, quotas: dict[int, int], sizes: dict[int, int],
-                       max_rank_rows: int) -> tuple[dict[int, str], dict[int, int]]:
-    """Per stratum, a key prefix that holds the quota boundary, and the rank of
-    the boundary row among the rows with that prefix.
+def _threshold_keys(keyed: DataFrame, quotas: dict[int, int]) -> dict[int, str]:
+    """Per stratum the text that lies just above the keys of exactly its quota of rows.
 
-    Starts from the empty prefix (the whole stratum) and, while the prefix
-    holds more than ``max_rank_rows`` rows, narrows it by one chunk using a
-    grouped count per (stratum, next chunk): at most 4096 rows per stratum
-    reach the driver per level.
+    Every level reads ``KEY_CHUNK`` more characters of the keys that share the
+    boundary prefix, and sends at most 4096 counts per stratum to the driver.
     """
+    after = "~"  # sorts behind every hex digit
+    found: dict[int, str] = {}
     prefix = {s: "" for s, q in quotas.items() if q > 0}
-    rem = {s: quotas[s] for s in prefix}
-    size = {s: sizes[s] for s in prefix}
-    while True:
-        deep = {s for s in prefix if size[s] > max_rank_rows and len(prefix[s]) < 48}
-        if not deep:
-            return prefix, rem
-        chunk = F.lit(None).cast("string")
-        for s in deep:
-            chunk = F.when(F.col("_stratum") == s,
-                           F.substring(F.col("_key"), len(prefix[s]) + 1, KEY_CHUNK)).otherwise(chunk)
-        rows = (keyed.filter(_in_prefix({s: prefix[s] for s in deep}))
-                .groupBy("_stratum", chunk.alias("_chunk")).count().collect())
-        by_stratum: dict[int, list[tuple[str, int]]] = {}
-        for r in rows:
-            by_stratum.setdefault(int(r["_stratum"]), []).append((r["_chunk"], int(r["count"])))
-        for s in deep:
-            before = 0
-            for ch, cnt in sorted(by_stratum[s]):
-                if before + cnt >= rem[s]:
-                    prefix[s] += ch
-                    rem[s] -= before
-                    size[s] = cnt
-                    break
-                before += cnt
+    rem = dict(quotas)
+    while prefix:
+        at = len(next(iter(prefix.values())))
+        shares_prefix = F.lit(False)
+        for s, pre in prefix.items():
+            shares_prefix = shares_prefix | ((F.col("_stratum") == s) & F.col("_key").startswith(pre))
+        rows = (keyed.filter(shares_prefix)
+                .groupBy("_stratum", F.substring("_key", at + 1, KEY_CHUNK).alias("_chunk")).count().collect())
+        for r in sorted(rows, key=lambda r: (r["_stratum"], r["_chunk"])):
+            s = int(r["_stratum"])
+            if s in found or len(prefix[s]) > at:
+                continue
+            if r["count"] <= rem[s]:
+                rem[s] -= r["count"]
+                if not rem[s]:
+                    found[s] = prefix[s] + r["_chunk"] + after
+            else:
+                prefix[s] += r["_chunk"]
+        prefix = {s: pre for s, pre in prefix.items() if s not in found}
+    return found
 
 
 def stratified_flag(df: DataFrame, value_col: str = "rating",
                     id_cols: Sequence[str] = ("user_id", "item_id", "ts"),
                     p: float = 0.1, seed: int = 1, salt: str = "outer",
-                    flag_col: str = "candidate",
-                    max_rank_rows: int = DEFAULT_RANK_ROWS) -> tuple[DataFrame, dict]:
+                    flag_col: str = "candidate") -> tuple[DataFrame, dict]:
     """Add a boolean ``flag_col`` marking an exact seeded stratified sample.
 
     ``df`` must carry a unique ``_row_id`` (see ``with_row_id``) and should be
-    materialised, since it is scanned once per pass. Rows outside their
-    stratum's boundary prefix are decided by comparing key prefixes (a narrow
-    projection); only rows inside it (at most ``max_rank_rows`` per stratum)
-    are ranked by a window. Returns the flagged frame and a summary with the
-    breaks, stratum sizes and quotas.
+    materialised, since it is scanned once per pass. Returns the flagged frame
+    and a summary with the breaks, stratum sizes and quotas.
     """
     breaks, sizes = breaks_and_sizes(df, value_col)
     quotas = {s: quota(n, p) for s, n in sizes.items()}
     keyed = df.withColumn("_stratum", stratum_of(F.col(value_col), breaks)).withColumn(
-        "_key", _sample_key(seed, salt, id_cols))
-    prefix, rem = _boundary_prefixes(keyed, quotas, sizes, max_rank_rows)
-    inside = _in_prefix(prefix)
-    below = F.lit(False)
-    for s, pre in prefix.items():
-        if pre:
-            below = below | ((F.col("_stratum") == s)
-                             & (F.substring(F.col("_key"), 1, len(pre)) < F.lit(pre)))
-    outside = keyed.filter(~inside).withColumn(flag_col, below)
-    rank = F.row_number().over(Window.partitionBy("_stratum").orderBy("_key"))
-    limit = F.lit(0)
-    for s, r in rem.items():
-        limit = F.when(F.col("_stratum") == s, F.lit(r)).otherwise(limit)
-    ranked = keyed.filter(inside).withColumn(flag_col, rank <= limit)
-    flagged = outside.unionByName(ranked).drop("_key", "_stratum")
-    return flagged, {"breaks": breaks, "sizes": sizes, "quotas": quotas}
+        "_key", _sample_key(seed, salt, id_cols, value_col))
+    drawn = F.lit(False)
+    for s, threshold in _threshold_keys(keyed, quotas).items():
+        drawn = drawn | ((F.col("_stratum") == s) & (F.col("_key") < threshold))
+    return (keyed.withColumn(flag_col, drawn).drop("_key", "_stratum"),
+            {"breaks": breaks, "sizes": sizes, "quotas": quotas})
 
 
 def holdout_split(df: DataFrame, value_col: str = "rating",
                   id_cols: Sequence[str] = ("user_id", "item_id", "ts"),
                   keys: Sequence[str] = ("user_id", "item_id"),
                   p: float = 0.1, seed: int = 1, salt: str = "outer",
-                  flag_col: str = "candidate", held_col: str = "held",
-                  max_rank_rows: int = DEFAULT_RANK_ROWS) -> tuple[DataFrame, dict]:
-    """Flag a stratified sample, then hold out the drawn rows whose keys are all seen.
+                  flag_col: str = "candidate", held_col: str = "held") -> tuple[DataFrame, dict]:
+    """Flag a stratified sample, write it once, then hold out the drawn rows whose keys are all seen.
 
     Adds ``flag_col`` (drawn) and ``held_col`` (drawn and every key value occurs
     among the rows not drawn). Only the drawn rows (about p of the table) go
@@ -230,7 +177,8 @@ def holdout_split(df: DataFrame, value_col: str = "rating",
     when AQE measures that side as small, otherwise a sort-merge join whose
     skewed partitions AQE splits).
     """
-    flagged, info = stratified_flag(df, value_col, id_cols, p, seed, salt, flag_col, max_rank_rows)
+    flagged, info = stratified_flag(df, value_col, id_cols, p, seed, salt, flag_col)
+    flagged = materialize(flagged, f"{salt}-candidates")
     kept = flagged.filter(~F.col(flag_col)).withColumn(held_col, F.lit(False))
     drawn = flagged.filter(F.col(flag_col))
     known = F.lit(True)

@@ -9,8 +9,8 @@ are stable across reruns and partitionings (identical rows are
 interchangeable).
 
 Intermediate tables are written to the checkpoint folder: the input with its
-row ids (so ids stay fixed across the passes that read it), the outer labels
-and the final labels.
+row ids (so ids stay fixed across the passes that read it), the flagged rows
+of each level, the outer labels and the final labels.
 """
 
 from __future__ import annotations
@@ -19,38 +19,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starling.operators.materialize import materialize
-from starling.operators.sampling import (
-    DEFAULT_RANK_ROWS, ROW_ID, holdout_split, model_input, with_row_id,
-)
+from starling.operators.sampling import ROW_ID, holdout_split, model_input, with_row_id
 
 RATING_COLUMNS = ("user_id", "item_id", "rating", "ts")
 
 
-def outer_split(ratings: DataFrame, p: float = 0.1, seed: int = 1,
-                max_rank_rows: int = DEFAULT_RANK_ROWS) -> tuple[DataFrame, dict]:
+def outer_split(ratings: DataFrame, p: float = 0.1, seed: int = 1) -> tuple[DataFrame, dict]:
     """Model-input rows labelled ``dev`` or ``validation`` (plus ``outer_candidate``)."""
     base = materialize(with_row_id(model_input(ratings).select(*RATING_COLUMNS)), "model-input")
     labelled, info = holdout_split(base, p=p, seed=seed, salt="outer", flag_col="outer_candidate",
-                                   held_col="_held", max_rank_rows=max_rank_rows)
+                                   held_col="_held")
     labelled = labelled.withColumn(
         "split", F.when(F.col("_held"), F.lit("validation")).otherwise(F.lit("dev"))).drop("_held")
     return materialize(labelled, "outer-split"), info
 
 
-def three_way_split(ratings: DataFrame, p: float = 0.1, seed: int = 1,
-                    max_rank_rows: int = DEFAULT_RANK_ROWS) -> tuple[DataFrame, dict]:
+def three_way_split(ratings: DataFrame, p: float = 0.1, seed: int = 1) -> tuple[DataFrame, dict]:
     """Every model-input row labelled ``train``, ``test`` or ``validation``.
 
     Columns: user_id, item_id, rating, ts, split, outer_candidate and
     inner_candidate (NULL on validation rows). Returns the labels and a summary
     with each level's breaks, quotas, candidates and returned counts.
     """
-    outer, outer_info = outer_split(ratings, p, seed, max_rank_rows)
+    outer, outer_info = outer_split(ratings, p, seed)
     validation = outer.filter(F.col("split") == "validation").withColumn(
         "inner_candidate", F.lit(None).cast("boolean"))
     dev = outer.filter(F.col("split") == "dev").drop("split")
     inner, inner_info = holdout_split(dev, p=p, seed=seed, salt="inner", flag_col="inner_candidate",
-                                      held_col="_held", max_rank_rows=max_rank_rows)
+                                      held_col="_held")
     inner = inner.withColumn(
         "split", F.when(F.col("_held"), F.lit("test")).otherwise(F.lit("train"))).drop("_held")
     cols = [*RATING_COLUMNS, "split", "outer_candidate", "inner_candidate"]

@@ -48,7 +48,7 @@ def leaky_inner_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect, over views named after the input tables).
 # It draws each stratum's quota with a plain window ranking, which selects
-# the same rows as the prefix descent used above.
+# the same rows as the threshold keys used above.
 
 SPLIT_LABELS_CTE = r"""
 mi AS (
@@ -63,7 +63,7 @@ mi AS (
                        COALESCE(CAST(ts AS VARCHAR), ''))) AS d
   FROM mi, ob
 ), oc AS (
-  SELECT *, row_number() OVER (PARTITION BY s ORDER BY d)
+  SELECT *, row_number() OVER (PARTITION BY s ORDER BY d, rating)
             <= (count(*) OVER (PARTITION BY s) + 9) // 10 AS outer_candidate
   FROM o
 ), ol AS (
@@ -83,7 +83,7 @@ mi AS (
                        COALESCE(CAST(ts AS VARCHAR), ''))) AS d
   FROM dev, ib
 ), ic AS (
-  SELECT *, row_number() OVER (PARTITION BY s ORDER BY d)
+  SELECT *, row_number() OVER (PARTITION BY s ORDER BY d, rating)
             <= (count(*) OVER (PARTITION BY s) + 9) // 10 AS inner_candidate
   FROM i
 ), il AS (

@@ -1,9 +1,12 @@
-"""Hold-out draws: exact quotas, the prefix descent, repeats and properties."""
+"""Hold-out draws: exact quotas, threshold keys, repeats and properties."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import functions as F
 
+from starling.functions.hashing import sample_digest
 from starling.operators.materialize import materialize
 from starling.operators.sampling import quota, stratified_flag, with_row_id
 from starling.operators.splits import three_way_split
@@ -24,28 +27,48 @@ def test_quota_is_exact_decimal():
     assert quota(30, 0.1) == 3 and quota(31, 0.1) == 4 and quota(0, 0.1) == 0
 
 
-def test_descent_draws_the_same_rows_as_direct_ranking(spark, tiny):
+def test_digest_is_the_md5_of_the_row_text(spark):
+    df = spark.createDataFrame([(1, 2, 3), (4, 5, None)], "user_id bigint, item_id bigint, ts bigint")
+    texts = ["1:outer:1:2:3", "1:outer:4:5:"]
+    got = [r[0] for r in df.orderBy("user_id").select(sample_digest(1, "outer", "user_id", "item_id", "ts")).collect()]
+    assert got == [hashlib.md5(t.encode()).hexdigest() for t in texts]
+
+
+def _ranked(rows, breaks, quotas):
+    """The drawn rows by plain sorting on the driver."""
+    drawn = []
+    for s, n in quotas.items():
+        own = [r for r in rows if sum(r[2] > b for b in breaks[1:-1]) == s]
+        text = lambda r: f"1:outer:{r[0]}:{r[1]}:{'' if r[3] is None else r[3]}"
+        drawn += sorted(own, key=lambda r: (hashlib.md5(text(r).encode()).hexdigest(), r[2]))[:n]
+    return _sorted(drawn)
+
+
+def test_threshold_draws_the_same_rows_as_sorting(spark, tiny):
     base = materialize(with_row_id(read_ratings(spark, tiny).filter("rating IS NOT NULL AND NOT isnan(rating)")),
                        "test-input")
-    direct, info = stratified_flag(base)
-    descended, _ = stratified_flag(base, max_rank_rows=40)
-    assert _flags(direct) == _flags(descended)
-    per_stratum = direct.filter("candidate").count()
-    assert per_stratum == sum(info["quotas"].values())
+    flagged, info = stratified_flag(base)
+    rows = [tuple(r) for r in base.select(*COLS).collect()]
+    assert _sorted(flagged.filter("candidate").select(*COLS).collect()) == _ranked(rows, info["breaks"], info["quotas"])
 
 
 def test_a_huge_group_of_copies_gets_an_exact_quota(spark):
     # Made-up rows: one repeated row holds a third of the table.
     rows = [(1, 1, 4.0, 100)] * 400 + [(u, u % 7, 1.0 + u % 5, u) for u in range(2, 802)]
     df = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double, ts bigint")
-    base = materialize(with_row_id(df.repartition(5)), "copies")
-    flagged, info = stratified_flag(base, max_rank_rows=25)
-    direct, _ = stratified_flag(base)
-    got = {s: 0 for s in info["quotas"]}
-    assert flagged.filter("candidate").count() == sum(info["quotas"].values())
-    assert _sorted(flagged.filter("candidate").select(*COLS).collect()) == _sorted(
-        direct.filter("candidate").select(*COLS).collect())
-    assert got.keys() == info["sizes"].keys()
+    flagged, info = stratified_flag(materialize(with_row_id(df.repartition(5)), "copies"))
+    assert _sorted(flagged.filter("candidate").select(*COLS).collect()) == _ranked(rows, info["breaks"], info["quotas"])
+
+
+def test_rows_that_differ_only_in_rating_keep_their_labels_in_any_order(spark):
+    # Made-up rows: groups of ten with one digest each and ratings within one band.
+    rows = [(u, 1, 4.0 + k / 20, 7) for u in range(30) for k in range(10)] + [(99, 2, 1.0, 5)] * 300
+    drawn = []
+    for ordered in (rows, rows[::-1]):
+        df = spark.createDataFrame(ordered, "user_id bigint, item_id bigint, rating double, ts bigint").coalesce(1)
+        flagged, _ = stratified_flag(materialize(with_row_id(df), "ties"), p=0.15)
+        drawn.append(_flags(flagged))
+    assert drawn[0] == drawn[1]
 
 
 def test_split_properties(spark, odd):
