@@ -13,17 +13,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left",
-                   broadcast_right: bool = False) -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on ``keys`` with NULL matching NULL; the right side's key columns are dropped."""
     renamed = right
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"__r_{k}")
-    if broadcast_right:
-        renamed = F.broadcast(renamed)
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(renamed[f"__r_{k}"])
@@ -50,10 +46,11 @@ def rows_not_in(df: DataFrame, other: DataFrame, cols: Sequence[str] | None = No
     """Rows of ``df`` equal to no row of ``other`` on ``cols`` (NULL = NULL, NaN = NaN).
 
     Every copy of a matched row is dropped; unmatched repeats are all kept.
-    Spark orders NaN equal to NaN, and null-safe equality matches NULLs.
+    Spark orders NaN equal to NaN, and null-safe equality matches NULLs. An
+    anti join needs no distinct right side, so ``other`` is shuffled once at most.
     """
     cols = list(cols or df.columns)
-    return join_null_safe(df, other.select(*cols).distinct(), cols, "left_anti")
+    return join_null_safe(df, other.select(*cols), cols, "left_anti")
 
 
 def append_rows(*dfs: DataFrame) -> DataFrame:

@@ -43,11 +43,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once as Parquet in a new folder under the checkpoint folder and return a scan of it."""
+def materialize(df: DataFrame, label: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` once as Parquet in a new folder under the checkpoint folder and return a scan of it.
+
+    With ``partition_by``, a filter on these columns reads only the matching folders.
+    """
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return spark.read.parquet(path)
 
 

@@ -121,18 +121,26 @@ def fit_effects(train: DataFrame, keys: Sequence[str] = MODEL_KEYS,
             agg = cur.groupBy(key).agg(F.count(F.lit(1)).alias("n"),
                                        *[F.sum(r).alias(f"_s{i}") for i, r in enumerate(residual)])
             sums = [F.col(f"_s{i}") for i in range(n_l)]
-        effects = agg.select(key, "n", *[(s / (F.col("n") + F.lit(lam))).alias(f"e_{i}")
-                                         for i, (s, lam) in enumerate(zip(sums, lams))])
+        total = [F.col("_s")] if j == 0 else []
+        effects = agg.select(key, "n", *total, *[(s / (F.col("n") + F.lit(lam))).alias(f"e_{i}")
+                                                 for i, (s, lam) in enumerate(zip(sums, lams))])
         effects = materialize(effects, f"effects-{key}")
         small = fits_broadcast(effects)
         model.effects.append(effects)
         model.small.append(small)
         if j == len(keys) - 1:
             break
-        joined = join_null_safe(cur, effects.drop("n"), [key], "inner", broadcast_right=small)
-        new_res = [(r - F.col(f"e_{i}")).alias(f"_r{i}") for i, r in enumerate(residual)]
-        cur = joined.select(label, *keys, *new_res)
-        residual = [F.col(f"_r{i}") for i in range(n_l)]
+        if j == 0:
+            # The first effect follows from a group's sum and size for any shrinkage, so rows
+            # carry these two numbers into the next shuffle instead of one residual per value.
+            sizes = effects.select(key, F.col("_s").alias("_s1"), F.col("n").alias("_n1"))
+            cur = join_null_safe(cur, sizes, [key], "inner").select(label, *keys, "_r0", "_s1", "_n1")
+            residual = [F.col("_r0") - F.col("_s1") / (F.col("_n1") + F.lit(lam)) for lam in lams]
+        else:
+            joined = join_null_safe(cur, effects.drop("n"), [key], "inner")
+            new_res = [(r - F.col(f"e_{i}")).alias(f"_r{i}") for i, r in enumerate(residual)]
+            cur = joined.select(label, *keys, *new_res)
+            residual = [F.col(f"_r{i}") for i in range(n_l)]
         pending += 0 if small else 1
         if (pending >= 2) if write_residuals is None else write_residuals:
             cur = materialize(cur, f"residual-{key}")
@@ -157,7 +165,7 @@ def predict(model: EffectsModel, df: DataFrame, unseen: str = "null",
     tmp_cols = []
     for j, key in enumerate(model.keys):
         e = model.effects[j].select(key, *[F.col(f"e_{i}").alias(f"_b{j}_{i}") for i in lam_indexes])
-        out = join_null_safe(out, e, [key], "left", broadcast_right=model.small[j])
+        out = join_null_safe(out, e, [key], "left")
         tmp_cols += [f"_b{j}_{i}" for i in lam_indexes]
 
     def term(j: int, i: int) -> Column:

@@ -47,7 +47,7 @@ def linear_trend(points: DataFrame, x: str, y: str, n_points: int = 80,
     intercept, sxx, syy, sxy, xbar = (float(s[k]) for k in ("intercept", "sxx", "syy", "sxy", "xbar"))
     fit = F.lit(intercept) + F.lit(float(slope)) * F.col("x")
     if n > 2:
-        s2 = (syy - sxy * sxy / sxx) / (n - 2)
+        s2 = max(syy - sxy * sxy / sxx, 0.0) / (n - 2)  # rounding can take it below 0 on an exact fit
         t = t_quantile(1 - (1 - level) / 2, n - 2)
         se = F.sqrt(F.lit(s2) * (F.lit(1.0 / n) + F.pow(F.col("x") - F.lit(xbar), 2) / F.lit(sxx)))
         lower, upper = F.col("fit") - F.lit(t) * se, F.col("fit") + F.lit(t) * se

@@ -54,7 +54,7 @@ def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
         labels = split_of(spark, data_dir).labels.select("user_id", "item_id", "rating", "ts", "split")
         feats = build_features(labels, read_catalogue(spark, data_dir), keep=("ts", "split"))
-        return materialize(feats, "features")
+        return materialize(feats, "features", ("split",))
     return _cached(spark, data_dir, "features", ("ratings", "catalogue"), build)
 
 

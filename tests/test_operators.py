@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starling.functions.stats import t_quantile
+from starling.functions.timefeatures import utc_year
 from starling.operators.features import build_features, enrich_ratings, explode_tags, item_features
 from starling.operators.histograms import histogram
-from starling.operators.incremental import latest_ratings
+from starling.operators.incremental import incremental_load, latest_ratings
 from starling.operators.joins import rows_not_in
 from starling.operators.model import MissingRatingError, fit_effects, predict, rmse
 from starling.operators.profile import distinct_counts, null_profile, tag_counts
@@ -240,3 +241,24 @@ def test_fit_without_broadcast_matches_the_broadcast_fit(spark, tiny, write_resi
                              [tuple(r) for r in expected.long_table(i).collect()], places=9)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_time_in_microseconds_has_no_year(spark):
+    df = spark.createDataFrame([(1199145600000000,), (1199145600,), (None,)], "ts bigint")
+    assert [r[0] for r in df.select(utc_year(df["ts"])).collect()] == [None, 2008, None]
+
+
+def test_band_of_points_on_a_line_is_the_line(spark):
+    for step in (0.1, 0.3, 0.7, 1.1):
+        points = spark.createDataFrame([(0.1 + step * k, 0.3 * (0.1 + step * k) + 0.7) for k in range(9)], "x double, y double")
+        for r in linear_trend(points, "x", "y", n_points=3).collect():
+            assert abs(r["lower"] - r["fit"]) < 1e-6 and abs(r["upper"] - r["fit"]) < 1e-6
+
+
+def test_loading_the_same_log_again_adds_nothing(spark):
+    kind = "user_id bigint, item_id bigint, rating double, ts bigint"
+    history = spark.createDataFrame([(1, 1, 4.0, 5), (1, 1, 4.0, 5), (2, 1, None, None)], kind)
+    log = spark.createDataFrame([(2, 1, None, None), (3, 1, 2.0, 9), (3, 1, 2.0, 9)], kind)
+    once = incremental_load(history, log)
+    assert once.count() == 5
+    assert incremental_load(once, log).count() == 5

@@ -12,6 +12,7 @@ import inspect
 import pytest
 from pyspark.sql import DataFrame
 
+from starling.plans.inputs import rows_of
 from starling.plans import ingest, modeling, profiling, splitting, streams, summaries, training_job
 
 MODULES = (ingest, splitting, profiling, summaries, modeling, streams, training_job)
@@ -52,3 +53,9 @@ def test_scans_read_only_the_columns_used(spark, tiny, fn, columns):
     assert schemas, plan
     read = {field.split(":", 1)[0] for s in schemas for field in s.split(",")}
     assert read == columns, read
+
+
+def test_reading_validation_rows_opens_only_their_folder(spark, tiny):
+    plan = _plan(rows_of(spark, tiny, "validation"))
+    filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "split" in filters and "validation" in filters
