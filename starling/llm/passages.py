@@ -210,7 +210,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                                                      ["digest", "place", "hash"])
 
     found = materialize(texts.mapInArrow(find, "digest binary, place long, hash long"), "anchors")
-    again = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    again = materialize(found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated-hashes")
     candidates = materialize(found.join(again, "hash").groupBy("digest").agg(F.collect_set("place").alias("places")), "repeated-anchors")
     n_shards = 1 + (candidates.agg(F.sum(F.size("places"))).first()[0] or 0) // SHARD_SUFFIXES
 
