@@ -9,6 +9,7 @@ the roots grows with the damage and not with the archives.
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -41,9 +42,10 @@ def page_records(pages: DataFrame, archive_pages: int = ARCHIVE_PAGES) -> DataFr
 
 
 def write_archives(records: DataFrame, path: str) -> None:
-    """Write ``records`` (archive, place, record) as one WARC file per archive, ordered by place, under the new folder ``path``."""
+    """Write ``records`` (archive, place, record) as one gzipped WARC file per archive, ordered by place, under the new folder ``path``."""
     (records.repartition("archive").sortWithinPartitions("archive", "place", "record")
-     .select("archive", "record").write.partitionBy("archive").option("lineSep", SEPARATOR).text(path))
+     .select("archive", "record").write.partitionBy("archive").option("lineSep", SEPARATOR)
+     .option("compression", "gzip").text(path))
 
 
 def parse_archive(content: bytes) -> Iterator[tuple[int, str, bytes]]:
@@ -62,11 +64,11 @@ def parse_archive(content: bytes) -> Iterator[tuple[int, str, bytes]]:
 
 
 def archive_records(spark: SparkSession, path: str) -> DataFrame:
-    """(archive, offset, record_id, digest) of every record in the WARC files under ``path``, by its SHA-256."""
+    """(archive, offset, record_id, digest) of every record in the gzipped WARC files under ``path``, by its SHA-256."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column("archive").to_pylist(), batch.column("content")):
-                rows = [(name, at, record_id, sha256(record).digest()) for at, record_id, record in parse_archive(content.as_py())]
+                rows = [(name, at, record_id, sha256(record).digest()) for at, record_id, record in parse_archive(gzip.decompress(content.as_py()))]
                 if rows:
                     yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), ["archive", "offset", "record_id", "digest"])
 
