@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.operators.model import MODEL_KEYS, EffectsModel, fit_effects, predict, rmse_columns
+from starling.operators.materialize import materialize, scratch_path
+from starling.operators.model import (
+    MODEL_KEYS, EffectsModel, fit_effects, load_model, predict, rmse_columns, save_model,
+)
 from starling.operators.splits import leaky_inner_split as leaky_rows
 from starling.operators.tuning import LAMBDA_GRID, best_lambda as pick_best, evaluation_row, lambda_sweep as sweep
 from starling.operators.features import build_features
@@ -131,10 +134,12 @@ def tuned_lambda(spark: SparkSession, data_dir: str) -> float | None:
 
 
 def final_model(spark: SparkSession, data_dir: str) -> EffectsModel:
-    """Five-effect model refitted on all development rows at the tuned lambda."""
+    """Five-effect model refitted on all development rows at the tuned lambda, written and read back."""
     def build():
         lam = tuned_lambda(spark, data_dir)
-        return fit_effects(rows_of(spark, data_dir, "dev"), MODEL_KEYS, (lam if lam is not None else 0.0,))
+        folder = scratch_path(spark, "model")
+        save_model(fit_effects(rows_of(spark, data_dir, "dev"), MODEL_KEYS, (lam if lam is not None else 0.0,)), folder)
+        return load_model(spark, folder)
     return _cached(spark, data_dir, "final-model", ("ratings", "catalogue"), build)
 
 
@@ -150,8 +155,9 @@ def _score(spark: SparkSession, data_dir: str, unseen: str) -> DataFrame:
 
 
 def score_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every validation rating with the final model's prediction (NULL if a key is unseen)."""
-    return _score(spark, data_dir, "null")
+    """Every validation rating with the final model's prediction (NULL if a key is unseen), written once as a table."""
+    return _cached(spark, data_dir, "predictions", ("ratings", "catalogue"),
+                   lambda: materialize(_score(spark, data_dir, "null"), "predictions"))
 
 
 def score_unseen_as_zero(spark: SparkSession, data_dir: str) -> DataFrame:

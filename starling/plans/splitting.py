@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.operators.materialize import materialize
 from starling.operators.splits import RATING_COLUMNS, leaky_inner_split as leaky_rows
 from starling.operators.splits import split_summary as summarize
 from starling.plans.inputs import split_of
 
+log = logging.getLogger(__name__)
+
 
 def stratum_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantile breaks of the outer (all rows) and inner (dev rows) strata."""
@@ -25,10 +30,15 @@ def stratified_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outer_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every model-input row labelled dev or validation."""
+    """Every model-input row labelled dev or validation, written as a table.
+
+    The numbers of candidates drawn and returned to dev are logged.
+    """
     labels = split_of(spark, data_dir).labels
+    outer = summarize(labels).where("level = 'outer'").first()
+    log.info("outer hold-out: %d candidates, %d returned", outer["candidates"], outer["returned"])
     split = F.when(F.col("split") == "validation", F.lit("validation")).otherwise(F.lit("dev"))
-    return labels.select(*RATING_COLUMNS, split.alias("split"))
+    return materialize(labels.select(*RATING_COLUMNS, split.alias("split")), "outer-split")
 
 
 def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:

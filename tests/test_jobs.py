@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import shutil
 
+from starling.operators.incremental import incremental_load
+from starling.plans import ingest, modeling, splitting
 from starling.plans.training_job import run_training_job
 from starling.sources.catalogue_log import ingest_catalogue_log
 from starling.sources.rating_log import ingest_rating_log
@@ -28,6 +30,32 @@ def test_catalogue_log_ingest(spark, odd, scratch_dir):
     assert counts["items"] > 0
 
 
+def test_analyses_write_the_tables_they_return(spark, tiny, caplog):
+    caplog.set_level("INFO")
+    accepted = ingest.ingest_rating_lines(spark, tiny)
+    folder = os.path.dirname(os.path.dirname(os.path.dirname(accepted.inputFiles()[0]))).removeprefix("file:")
+    rejected = read_table(spark, os.path.join(folder, "quarantine")).count()
+    assert f"{accepted.count()} lines accepted, {rejected} rejected" in caplog.text
+    for analysis, label in ((ingest.ingest_catalogue_lines, "catalogue-log"), (ingest.combined_catalogue, "combined-catalogue"),
+                            (ingest.incremental_rating_load, "combined-ratings"), (splitting.outer_holdout_split, "outer-split"),
+                            (modeling.score_validation, "predictions")):
+        files = analysis(spark, tiny).inputFiles()
+        assert files and all(f"/tables/{label}-" in f for f in files)
+    assert "candidates" in caplog.text
+
+
+def test_the_fitted_model_is_written_with_mu_and_lambda(spark, tiny):
+    model = modeling.final_model(spark, tiny)
+    folder = os.path.dirname(os.path.dirname(model.effects[0].inputFiles()[0]))
+    params = spark.read.parquet(f"{folder}/params").first()
+    assert params["mu"] == model.mu and params["lams"] == [modeling.tuned_lambda(spark, tiny)]
+
+
+def test_loading_the_same_log_twice_adds_nothing(spark, odd):
+    once = ingest.incremental_rating_load(spark, odd)
+    assert incremental_load(once, ingest.rating_log_rows(spark, odd)).count() == once.count()
+
+
 def test_training_job_resumes_after_a_stop(spark, tiny, scratch_dir):
     work = os.path.join(scratch_dir, "job")
     first = run_training_job(spark, tiny, work).collect()
