@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starling.llm.texts import read_table, slices, texts
 from starling.llm.tokens import encoder, tokenizer_folder
+from starling.operators.materialize import materialize
 
 BLOCK = 1024
 
@@ -66,4 +67,5 @@ def limit_totals(histogram: DataFrame) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return limit_totals(length_histogram(read_table(spark, folder, "documents")))
+    histogram = length_histogram(read_table(spark, folder, "documents"))
+    return limit_totals(materialize(histogram, "length-histogram"))  # used twice; written so that texts are encoded once
