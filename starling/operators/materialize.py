@@ -39,6 +39,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         "set spark.checkpoint.dir to a folder every executor can reach")
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The configured checkpoint folder, which later applications find again; without one, this session's own."""
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
 

@@ -16,7 +16,7 @@ from starling.operators.model import (
 )
 from starling.operators.splits import leaky_inner_split as leaky_rows
 from starling.operators.tuning import LAMBDA_GRID, best_lambda as pick_best, evaluation_row, lambda_sweep as sweep
-from starling.operators.features import build_features
+from starling.operators.features import build_features, explode_tags
 from starling.plans.inputs import _cached, rows_of, split_of
 from starling.sources.tables import read_catalogue
 
@@ -109,7 +109,6 @@ def tuned_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     Set beside ``model_scores`` it shows what shrinkage adds at each step.
     """
     lam = tuned_lambda(spark, data_dir)
-    lam = lam if lam is not None else 0.0
     scores = ladder_scores(rows_of(spark, data_dir, "train"), rows_of(spark, data_dir, "test"), lam)
     return scores.select("step", "method", F.lit(lam).cast("double").alias("lam"), "rmse", "n", "n_missing")
 
@@ -128,9 +127,10 @@ def best_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick_best(lambda_sweep(spark, data_dir))
 
 
-def tuned_lambda(spark: SparkSession, data_dir: str) -> float | None:
+def tuned_lambda(spark: SparkSession, data_dir: str) -> float:
+    """The best shrinkage, or none (0) where no value of the grid has a test error."""
     row = best_lambda(spark, data_dir).collect()
-    return float(row[0]["lam"]) if row else None
+    return float(row[0]["lam"]) if row else 0.0
 
 
 def final_model(spark: SparkSession, data_dir: str) -> EffectsModel:
@@ -138,7 +138,7 @@ def final_model(spark: SparkSession, data_dir: str) -> EffectsModel:
     def build():
         lam = tuned_lambda(spark, data_dir)
         folder = scratch_path(spark, "model")
-        save_model(fit_effects(rows_of(spark, data_dir, "dev"), MODEL_KEYS, (lam if lam is not None else 0.0,)), folder)
+        save_model(fit_effects(rows_of(spark, data_dir, "dev"), MODEL_KEYS, (lam,)), folder)
         return load_model(spark, folder)
     return _cached(spark, data_dir, "final-model", ("ratings", "catalogue"), build)
 
@@ -171,9 +171,10 @@ def final_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _leaky_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    labels = split_of(spark, data_dir).labels
-    leaky = leaky_rows(labels)
-    feats = build_features(leaky, read_catalogue(spark, data_dir), keep=("split",))
+    def build():
+        leaky = leaky_rows(split_of(spark, data_dir).labels)
+        return materialize(build_features(leaky, read_catalogue(spark, data_dir), keep=("split",)), "leaky-features", ("split",))
+    feats = _cached(spark, data_dir, "leaky-features", ("ratings", "catalogue"), build)
     return feats.filter(F.col("split") == "train"), feats.filter(F.col("split") == "test")
 
 
@@ -188,8 +189,8 @@ def leaky_final_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _leaky_sets(spark, data_dir)
     curve = sweep(train, test, LAMBDA_GRID)
     row = pick_best(curve).collect()
-    lam = float(row[0]["lam"]) if row else None
-    model = fit_effects(rows_of(spark, data_dir, "dev"), MODEL_KEYS, (lam if lam is not None else 0.0,))
+    lam = float(row[0]["lam"]) if row else 0.0
+    model = fit_effects(rows_of(spark, data_dir, "dev"), MODEL_KEYS, (lam,))
     val = rows_of(spark, data_dir, "validation").select(*SCORE_COLUMNS)
     return evaluation_row(predict(model, val), lam)
 
@@ -234,6 +235,21 @@ def error_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
                     "n_users", F.col("n").cast("bigint"), F.col("n_missing").cast("bigint"), "rmse")
 
 
+def user_tag_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each user likes each genre tag beyond what the final model explains.
+
+    One row per user and tag among the development rows: the number of rows
+    and the sum of their residuals (rating - prediction), shrunk like the
+    model's effects. A rating counts once for each of its item's tags.
+    """
+    dev = rows_of(spark, data_dir, "dev").select(*SCORE_COLUMNS)
+    residuals = predict(final_model(spark, data_dir), dev).select(
+        "user_id", "genres", (F.col("rating") - F.col("prediction")).alias("residual"))
+    shrunk = F.sum("residual") / (F.count("*") + F.lit(tuned_lambda(spark, data_dir)))
+    return explode_tags(residuals).groupBy("user_id", F.col("genres").alias("tag")).agg(
+        F.count("*").alias("n"), F.round(shrunk, 6).alias("preference"))
+
+
 def unseen_keys_in_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out rows whose key value never occurs in the matching training rows.
 
@@ -419,6 +435,14 @@ SELECT band, CAST(power(2, band) AS BIGINT) AS min_ratings, CAST(power(2, band +
 FROM banded GROUP BY band
 """
 
+USER_TAG_PREFERENCES_SQL = _base_sql() + ",\n" + _tuned_cte("tr") + """
+SELECT user_id, tag, count(*) AS n, round(sum(residual) / (count(*) + any_value(lam)), 6) AS preference
+FROM (SELECT t.user_id, t.lam, t.r4 - b.b AS residual,
+             unnest(CASE WHEN t.genres IS NULL THEN [CAST(NULL AS VARCHAR)] ELSE string_split(t.genres, '|') END) AS tag
+      FROM fin_t4 t JOIN fin_b5 b ON t.age_at_rating IS NOT DISTINCT FROM b.age_at_rating)
+GROUP BY user_id, tag
+"""
+
 TUNED_MODEL_SCORES_SQL = (
     _base_sql() + ",\n" + _tuned_cte("tr") + ",\n"
     "tuned AS (SELECT coalesce((SELECT lam FROM chosen), CAST(0.0 AS DOUBLE)) AS lam),\n"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starling.operators import profile as prof
 from starling.operators.features import enrich_ratings, explode_tags as explode
 from starling.operators.histograms import histogram
+from starling.operators.materialize import materialize
 from starling.operators.trend import linear_trend
 from starling.plans.inputs import dev_features, dev_mean
 from starling.sources.tables import read_catalogue, read_ratings
@@ -103,7 +104,7 @@ def marginal_effect_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-bin distribution of each marginal effect, counting groups."""
     out = None
     for name, key in MARGINAL_KEYS:
-        h = histogram(_marginal(spark, data_dir, key), "effect", bins=10)
+        h = histogram(materialize(_marginal(spark, data_dir, key), f"{name}-effects"), "effect", bins=10)
         h = h.select(F.lit(name).alias("key_name"), "bin", "lo", "hi", "n")
         out = h if out is None else out.unionByName(h)
     return out
@@ -111,12 +112,12 @@ def marginal_effect_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_count_log_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per item, binned on a log10 scale into 50 bins."""
-    return histogram(ratings_per_item(spark, data_dir), "n", bins=50, log10=True)
+    return histogram(materialize(ratings_per_item(spark, data_dir), "item-counts"), "n", bins=50, log10=True)
 
 
 def user_count_log_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per user, binned on a log10 scale into 50 bins: how activity spreads over users."""
-    return histogram(ratings_per_user(spark, data_dir), "n", bins=50, log10=True)
+    return histogram(materialize(ratings_per_user(spark, data_dir), "user-counts"), "n", bins=50, log10=True)
 
 
 def rating_scale_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

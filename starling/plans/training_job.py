@@ -21,22 +21,26 @@ Stages (table names under the work folder):
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.operators.features import build_features
 from starling.operators.incremental import incremental_load
-from starling.operators.materialize import checkpoint_root
+from starling.operators.materialize import lasting_root
 from starling.operators.model import MODEL_KEYS, fit_effects, load_model, predict, save_model
 from starling.operators.profile import item_stats
 from starling.operators.splits import three_way_split
 from starling.operators.tuning import LAMBDA_GRID, RMSE_TARGET, best_lambda, evaluation_row, lambda_sweep
 from starling.plans.modeling import SCORE_COLUMNS, ladder_scores
 from starling.sources import catalogue_log, rating_log
-from starling.sources.tables import read_catalogue, read_catalogue_lines, read_rating_lines, read_ratings
-from starling.sources.writers import complete_attempt, new_attempt, stage
+from starling.sources.tables import read_catalogue, read_catalogue_lines, read_rating_lines, read_ratings, table_path
+from starling.sources.writers import complete_attempt, file_fingerprint, new_attempt, stage
+
+INPUTS = ("ratings", "rating_lines", "catalogue", "catalogue_lines")
+#: To be raised whenever a stage's result changes, so that tables of older code are not taken up again.
+STAGES_VERSION = 1
 
 
 def run_training_job(spark: SparkSession, data_dir: str, work_dir: str,
@@ -66,11 +70,11 @@ def run_training_job(spark: SparkSession, data_dir: str, work_dir: str,
     stage(spark, f"{w}/model_scores", lambda: ladder_scores(train, test))
     curve = stage(spark, f"{w}/tuning_curve", lambda: lambda_sweep(train, test, grid))
     best = best_lambda(curve).collect()
-    lam = float(best[0]["lam"]) if best else None
+    lam = float(best[0]["lam"]) if best else 0.0
 
     model_dir = complete_attempt(spark, f"{w}/model", marker="params")
     if model_dir is None:
-        model = fit_effects(dev, MODEL_KEYS, (lam if lam is not None else 0.0,))
+        model = fit_effects(dev, MODEL_KEYS, (lam,))
         model_dir = new_attempt(f"{w}/model")
         save_model(model, model_dir)
     model = load_model(spark, model_dir)
@@ -80,10 +84,16 @@ def run_training_job(spark: SparkSession, data_dir: str, work_dir: str,
     return stage(spark, f"{w}/evaluation", lambda: evaluation_row(preds, lam, target))
 
 
+def work_folder(spark: SparkSession, data_dir: str, grid=LAMBDA_GRID, target: float = RMSE_TARGET) -> str:
+    """The folder of the job over these inputs, grid and target; a changed input file gives another one."""
+    inputs = [(path, file_fingerprint(spark, path)) for path in (table_path(data_dir, name) for name in INPUTS)]
+    key = hashlib.md5(repr((STAGES_VERSION, inputs, tuple(map(float, grid)), target)).encode()).hexdigest()
+    return f"{lasting_root(spark).rstrip('/')}/jobs/train-and-evaluate-{key}"
+
+
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole job in a fresh work folder under the session's checkpoint folder."""
-    work = f"{checkpoint_root(spark).rstrip('/')}/jobs/train-and-evaluate-{uuid.uuid4().hex}"
-    return run_training_job(spark, data_dir, work)
+    """The whole job; after a stop, also of the application, it resumes from the stages that are complete."""
+    return run_training_job(spark, data_dir, work_folder(spark, data_dir))
 
 
 # Reference SQL (DuckDB dialect): the final evaluation with the rating and

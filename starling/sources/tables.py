@@ -61,7 +61,6 @@ def read_catalogue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Plain text files as one ``line`` per row, read in parallel by split.
 
-    Line breaks are ``\\n``; a carriage return before it stays in the line
-    so the parsers can treat it exactly as in the Parquet line tables.
+    A line feed, a carriage return or the two together end a line.
     """
-    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    return spark.read.text(path).withColumnRenamed("value", "line")

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -38,19 +39,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def file_fingerprint(spark: SparkSession, path: str) -> tuple:
-    """(name, length, modification time) of every file under ``path``, sorted.
+    """(files, bytes, checksum of names, lengths and modification times) of the table at ``path``; () if absent.
 
-    Works on any Hadoop-supported file system; an absent path gives ``()``.
+    One aggregate over Spark's own file listing; no file is opened.
     """
-    fs, p = _hadoop_path(spark, path)
-    if not fs.exists(p):
+    if not path_exists(spark, path):
         return ()
-    out = []
-    files = fs.listFiles(p, True)
-    while files.hasNext():
-        st = files.next()
-        out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
-    return tuple(sorted(out))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    checksum = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    n, size, total = files.agg(F.count("path"), F.coalesce(F.sum("length"), F.lit(0)), checksum).first()
+    return n, size, str(total)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

@@ -7,7 +7,7 @@ import shutil
 
 from starling.operators.incremental import incremental_load
 from starling.plans import ingest, modeling, splitting
-from starling.plans.training_job import run_training_job
+from starling.plans.training_job import run_training_job, train_and_evaluate, work_folder
 from starling.sources.catalogue_log import ingest_catalogue_log
 from starling.sources.rating_log import ingest_rating_log
 from starling.sources.tables import read_catalogue_lines, read_rating_lines
@@ -79,6 +79,30 @@ def test_training_job_resumes_after_a_stop(spark, tiny, scratch_dir):
                                      "evaluation"}
 
 
+def test_a_second_call_of_the_job_reuses_its_stages(spark, tiny, odd):
+    first = train_and_evaluate(spark, tiny).collect()
+    work = work_folder(spark, tiny)
+    tables = {name: os.listdir(os.path.join(work, name)) for name in os.listdir(work)}
+    assert train_and_evaluate(spark, tiny).collect() == first
+    assert {name: os.listdir(os.path.join(work, name)) for name in os.listdir(work)} == tables
+    assert len({work, work_folder(spark, odd), work_folder(spark, tiny, grid=(0.0, 1.0)),
+                work_folder(spark, tiny, target=1.0)}) == 4
+
+
+def test_text_files_give_the_rows_of_their_lines(spark, scratch_dir):
+    # Invented log lines, with every kind of line break.
+    with open(os.path.join(scratch_dir, "ratings.dat"), "wb") as f:
+        f.write(b"1::10::4::900000000\r\n2::10::3.5::900000001\n\n3::11::5::\rno rating\n3::11::5::\n1::12::2::7")
+    with open(os.path.join(scratch_dir, "items.dat"), "wb") as f:
+        f.write("10::Été, \"L'\" (1999)::Drama|War\r\n10::Été, \"L'\" (1999)::Drama|War\n11::B::\n11::C:: x\n".encode())
+    rows = ingest.load_text_archive(spark, f"{scratch_dir}/ratings.dat", f"{scratch_dir}/items.dat").collect()
+    title = "Été, \"L'\" (1999)"
+    assert_same_rows(rows, [
+        (1, 10, 4.0, 900000000, title, "Drama|War"), (2, 10, 3.5, 900000001, title, "Drama|War"),
+        (3, 11, 5.0, None, "B", ""), (3, 11, 5.0, None, "C", " x"), (3, 11, 5.0, None, "B", ""), (3, 11, 5.0, None, "C", " x"),
+        (1, 12, 2.0, 7, None, None)])
+
+
 def test_a_complete_stage_is_never_rewritten(spark, scratch_dir):
     from starling.sources.writers import stage
     path = os.path.join(scratch_dir, "t")
@@ -93,6 +117,6 @@ def test_file_fingerprint_sees_a_rewritten_table(spark, scratch_dir):
     assert file_fingerprint(spark, path) == ()
     spark.range(5).write.parquet(path)
     first = file_fingerprint(spark, path)
-    assert first and all(length >= 0 for _, length, _ in first)
+    assert first[0] > 0 and first[1] > 0 and file_fingerprint(spark, path) == first
     spark.range(50).write.mode("overwrite").parquet(path)
     assert file_fingerprint(spark, path) != first
