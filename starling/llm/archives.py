@@ -1,15 +1,19 @@
 """WARC archives of crawled pages, and an audit that finds where two replicas differ.
 
-Records are hashed, and the hashes of neighbouring records are combined into
-nodes over ranges of file offsets, sixteen ranges to a wider one, up to one
-root per archive. Two replicas with equal roots hold the same bytes. Where
-roots differ, only the differing nodes are followed down, so the work after
-the roots grows with the damage and not with the archives.
+Each record is a gzip member of its own, and its stored bytes are hashed. A
+damaged member is reported where it lies, and reading goes on at the next one.
+
+The hashes of neighbouring records are combined into nodes over ranges of file
+offsets, sixteen ranges to a wider one, up to one root per archive. Two
+replicas with equal roots hold the same bytes. Where roots differ, only the
+differing nodes are followed down, so the work after the roots grows with the
+damage and not with the archives.
 """
 
 from __future__ import annotations
 
 import gzip
+import zlib
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -17,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.llm.texts import slices, text_bytes
 from starling.operators.materialize import materialize
 
 #: Pages in one archive file on average; files are read whole, so this bounds a task's memory.
@@ -25,10 +30,20 @@ ARCHIVE_PAGES = 2_000
 RANGE_BYTES = 1 << 16
 FANOUT = 16
 SEPARATOR = "\r\n\r\n"
+MAGIC = b"\x1f\x8b\x08"
+EMPTY_MEMBER = gzip.compress(b"", mtime=0)
+#: Bytes given to the decompressor at once.
+STEP = 1 << 14
+
+
+def gzip_record(record: bytes) -> bytes:
+    """``record`` as a gzip member, which ends in a zero byte unless it holds 16 MB or more; an empty member follows then."""
+    member = gzip.compress(record, mtime=0)
+    return member if member.endswith(b"\0") else member + EMPTY_MEMBER
 
 
 def page_records(pages: DataFrame, archive_pages: int = ARCHIVE_PAGES) -> DataFrame:
-    """(archive, place, record) for every row of ``pages`` (page_id, url, html): WARC resource records dealt over archives.
+    """(archive, place, record) for every row of ``pages`` (page_id, url, html): gzipped WARC resource records dealt over archives.
 
     NULL urls and bodies are written as empty ones.
     """
@@ -37,15 +52,25 @@ def page_records(pages: DataFrame, archive_pages: int = ARCHIVE_PAGES) -> DataFr
     record = F.concat(
         F.lit("WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(">\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")),
-        F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(body).cast("string"), F.lit(SEPARATOR), body)
-    return pages.select(F.pmod(F.xxhash64("page_id"), F.lit(n_archives)).alias("archive"), F.col("page_id").alias("place"), record.alias("record"))
+        F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(body).cast("string"), F.lit(SEPARATOR), body, F.lit(SEPARATOR))
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            members = pa.array(map(gzip_record, text_bytes(batch, "record")), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("archive"), batch.column("place"), members], ["archive", "place", "record"])
+
+    return (pages.select(F.pmod(F.xxhash64("page_id"), F.lit(n_archives)).alias("archive"), F.col("page_id").cast("long").alias("place"), record.alias("record"))
+            .mapInArrow(compress, "archive long, place long, record binary"))
 
 
 def write_archives(records: DataFrame, path: str) -> None:
-    """Write ``records`` (archive, place, record) as one gzipped WARC file per archive, ordered by place, under the new folder ``path``."""
+    """Write ``records`` (archive, place, record) as one gzipped WARC file per archive, ordered by place, under the new folder ``path``.
+
+    The text writer puts the zero byte in which every gzipped record ends.
+    """
     (records.repartition("archive").sortWithinPartitions("archive", "place", "record")
-     .select("archive", "record").write.partitionBy("archive").option("lineSep", SEPARATOR)
-     .option("compression", "gzip").text(path))
+     .select("archive", F.expr("substr(record, 1, length(record) - 1)").cast("string").alias("record"))
+     .write.partitionBy("archive").option("lineSep", "\0").text(path))
 
 
 def parse_archive(content: bytes) -> Iterator[tuple[int, str, bytes]]:
@@ -63,12 +88,55 @@ def parse_archive(content: bytes) -> Iterator[tuple[int, str, bytes]]:
         at = end + 4
 
 
+def unpack_member(content: bytes, at: int) -> tuple[bytes, int] | None:
+    """What the gzip member at ``at`` holds, and where it ends; None if it is damaged or cut off."""
+    unpacker, parts = zlib.decompressobj(31), []
+    end = at
+    try:
+        while not unpacker.eof and end < len(content):
+            parts.append(unpacker.decompress(content[end:end + STEP]))
+            end = min(end + STEP, len(content))
+    except zlib.error:
+        return None
+    return (b"".join(parts), end - len(unpacker.unused_data)) if unpacker.eof else None
+
+
+def next_member(content: bytes, at: int) -> int:
+    """Where the first gzip member from ``at`` on starts that begins like a record, or the end."""
+    while (at := content.find(MAGIC, at)) >= 0:
+        try:
+            if zlib.decompressobj(31).decompress(content[at:at + STEP], 5) == b"WARC/":
+                return at
+        except zlib.error:
+            pass
+        at += 1
+    return len(content)
+
+
+def stored_records(content: bytes) -> Iterator[tuple[int, str, bytes]]:
+    """Offset, record id and stored bytes of each record of a gzipped archive. The id is empty where no whole record can be read."""
+    at = 0
+    while at < len(content):
+        member = unpack_member(content, at)
+        if member:
+            record_id, end = next((r[1] for r in parse_archive(member[0])), ""), member[1]
+            if content.startswith(EMPTY_MEMBER, end):
+                end += len(EMPTY_MEMBER)
+        else:
+            record_id, end = "", next_member(content, at + 1)
+        yield at, record_id, content[at:end]
+        at = end
+
+
 def archive_records(spark: SparkSession, path: str) -> DataFrame:
-    """(archive, offset, record_id, digest) of every record in the gzipped WARC files under ``path``, by its SHA-256."""
+    """(archive, offset, record_id, digest) of every record in the gzipped WARC files under ``path``, by the SHA-256 of its stored bytes.
+
+    A record that can't be read has an empty id.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column("archive").to_pylist(), batch.column("content")):
-                rows = [(name, at, record_id, sha256(record).digest()) for at, record_id, record in parse_archive(gzip.decompress(content.as_py()))]
+                rows = [(name, at, record_id, sha256(record).digest()) for at, record_id, record in stored_records(content.as_py())]
                 if rows:
                     yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), ["archive", "offset", "record_id", "digest"])
 
@@ -102,8 +170,10 @@ def damaged_records(a: DataFrame, b: DataFrame) -> DataFrame:
     """(archive, offset, record_id, state) of the records in which two replicas differ.
 
     ``a`` and ``b`` have archive, offset, record_id and digest. ``state`` is
-    "changed" where both replicas have a record at the offset, else "only in
-    first" or "only in second". Equal replicas, empty ones too, give no rows.
+    "damaged in first", "damaged in second" or "damaged in both" where a record
+    can't be read, even if both replicas hold the same bytes. Otherwise it is
+    "changed" where both have a record at the offset, else "only in first" or
+    "only in second". Equal replicas of whole records, empty ones too, give no rows.
     """
     last = a.select("offset").union(b.select("offset")).agg(F.max("offset")).first()[0] or 0
     n_levels = 1
@@ -118,8 +188,14 @@ def damaged_records(a: DataFrame, b: DataFrame) -> DataFrame:
             below = [nodes.withColumn("parent", F.floor(F.col("node") / FANOUT)).join(parents, ["archive", "parent"], "left_semi").drop("parent")
                      for nodes in below]
         suspects = materialize(_differing(*below, ["archive", "node"]).select("archive", "node"), "differing-ranges")
-    ranges = [records.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES)).join(suspects, ["archive", "node"], "left_semi").drop("node")
-              for records in (a, b)]
-    state = F.when(F.col("other").isNull(), "only in first").when(F.col("one").isNull(), "only in second").otherwise("changed")
-    ranges[1] = ranges[1].withColumnRenamed("record_id", "other_id")
-    return _differing(*ranges, ["archive", "offset"]).select("archive", "offset", F.coalesce("record_id", "other_id").alias("record_id"), state.alias("state"))
+    place = F.floor(F.col("offset") / RANGE_BYTES).alias("node")
+    for records in (a, b):
+        suspects = suspects.union(records.where("record_id = ''").select("archive", place))
+    one, other = (records.select("archive", "offset", place, F.struct("record_id", "digest").alias(name)).join(suspects, ["archive", "node"], "left_semi").drop("node")
+                  for records, name in ((a, "one"), (b, "other")))
+    broken = [F.coalesce(F.col(f"{name}.record_id") == "", F.lit(False)) for name in ("one", "other")]
+    state = (F.when(broken[0] & broken[1], "damaged in both").when(broken[0], "damaged in first").when(broken[1], "damaged in second")
+             .when(F.col("other").isNull(), "only in first").when(F.col("one").isNull(), "only in second").otherwise("changed"))
+    return (one.join(other, ["archive", "offset"], "full")
+            .where(~F.col("one.digest").eqNullSafe(F.col("other.digest")) | broken[0] | broken[1])
+            .select("archive", "offset", F.coalesce(F.nullif("one.record_id", F.lit("")), "other.record_id", F.lit("")).alias("record_id"), state.alias("state")))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +87,42 @@ def test_archives_round_trip_and_damage_is_located(spark):
     assert found == {("<urn:page:77>", "only in first"), ("<urn:page:123>", "changed")}
 
 
+def test_damaged_bytes_on_disk_are_located(spark, tmp_path):
+    rows = [(i, f"http://x/{i}", " ".join(str(i * k) for k in range(200))) for i in range(40)]
+    path = scratch_path(spark, "test-archive")
+    archives.write_archives(archives.page_records(spark.createDataFrame(rows, "page_id bigint, url string, html string")), path)
+    [stored] = Path(path.removeprefix("file:")).glob("archive=0/part-*")
+    content = stored.read_bytes()
+    assert gzip.decompress(content).count(b"WARC/1.0") == 40
+    members = list(archives.stored_records(content))
+    first = archives.archive_records(spark, path)
+
+    def audit(name, damaged):
+        (tmp_path / name / "archive=0").mkdir(parents=True)
+        (tmp_path / name / "archive=0" / "part-0").write_bytes(damaged)
+        return archives.archive_records(spark, str(tmp_path / name))
+
+    # Deliberately corrupted copies: a byte flipped in the header, data and checksum of one record each, and a file cut off.
+    flipped = bytearray(content)
+    for place in (members[5][0], members[11][0] + 300, members[20][0] - 6):
+        flipped[place] ^= 0x10
+    flipped = audit("flipped", bytes(flipped))
+    expected = {(members[k][0], members[k][1]) for k in (5, 11, 19)}
+    for pair, state in (((first, flipped), "damaged in second"), ((flipped, first), "damaged in first")):
+        assert {tuple(r) for r in archives.damaged_records(*pair).collect()} == {("0", *x, state) for x in expected}
+    assert {(r["offset"], r["state"]) for r in archives.damaged_records(flipped, flipped).collect()} == {(x[0], "damaged in both") for x in expected}
+    cut = audit("cut", content[:members[37][0] + 50])
+    assert {(r["record_id"], r["state"]) for r in archives.damaged_records(first, cut).collect()} == {
+        (members[37][1], "damaged in second"), (members[38][1], "only in first"), (members[39][1], "only in first")}
+
+
+def test_records_of_any_size_are_one_row():
+    record = b"WARC/1.0\r\nWARC-Record-ID: <a>\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n"
+    whole = [archives.gzip_record(record % (n, b"x" * n)) for n in (3, 1 << 24, 5)]
+    assert all(x.endswith(b"\0") for x in whole)
+    assert [r[1:] for r in archives.stored_records(b"".join(whole))] == [("<a>", x) for x in whole]
+
+
 def test_a_cut_off_archive_ends_in_one_record_without_id():
     whole = b"WARC/1.0\r\nWARC-Record-ID: <a>\r\nContent-Length: 3\r\n\r\nxyz\r\n\r\n"
     assert [r[:2] for r in archives.parse_archive(whole + whole[:-6])] == [(0, "<a>"), (len(whole), "")]
