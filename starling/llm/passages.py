@@ -17,6 +17,10 @@ neighbours from the longest common prefix down, and keeping each set ordered by
 these bytes, yields how far every occurrence agrees with another to the left
 and to the right. Where both reaches add up to ``length``, the bytes between
 them are repeated.
+
+A set of neighbours has to fit in one task. The surroundings of anchors that
+occur very often are left out of the shards, and Spark counts digests of the
+passages around these anchors instead, which it can spread over all tasks.
 """
 
 from __future__ import annotations
@@ -39,6 +43,10 @@ LENGTH = 400
 ANCHOR_BYTES = 32
 #: Suffixes planned per shard.
 SHARD_SUFFIXES = 50_000
+#: Occurrences of an anchor up to which its surroundings are sorted in one task.
+MANY_OCCURRENCES = 5_000
+#: Passages around a frequent anchor are first compared in groups of so many neighbouring starts, by the bytes these share.
+STARTS = (64, 8, 1)
 #: Positions handled at once when anchors are looked for.
 STRETCH = 1 << 18
 #: Never part of UTF-8: fills up what a text's end or start cuts off.
@@ -195,6 +203,48 @@ def repeated_reaches(runs: list[bytes], length: int) -> Iterator[tuple[bytes, in
     yield from settle()
 
 
+def shared_parts(entry: bytes, length: int, starts: list[int], span: int, width: int) -> Iterator[tuple[int, bytes]]:
+    """Start and digest of what ``width`` neighbouring passages around the entry's anchor share.
+
+    A start is the number of bytes before the anchor. Only those in the
+    ``span`` from each of ``starts`` on are looked at.
+    """
+    after, before = entry[:length].rstrip(PAD), entry[length:-1]
+    text, at = before[::-1] + after, len(before)
+    for first in starts:
+        for start in range(first, first + span, width):
+            if length - len(after) < start + width and start <= at:
+                yield start, xxhash.xxh3_128_digest(text[at - start:at - start - width + 1 + length], start)
+
+
+def frequent_reaches(runs: DataFrame, length: int) -> DataFrame:
+    """(entry, left, right) as ``repeated_reaches`` gives them, over all of ``runs`` (run), whatever number of entries share an anchor."""
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in batch.column("run"):
+                rows = [(xxhash.xxh3_128_digest(entry), entry, 1 + again) for _, again, entry in read_run(run.as_py())]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), ["entry", "around", "n"])
+
+    entries = materialize(runs.mapInArrow(unpack, "entry binary, around binary, n long")
+                          .groupBy("entry").agg(F.any_value("around").alias("around"), F.sum("n").alias("n")), "frequent-anchors")
+    left, span = entries.withColumn("starts", F.array(F.lit(0))), length
+    for width in STARTS:
+        def cut(batches: Iterator[pa.RecordBatch], span=span, width=width) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, 100):
+                rows = [(r["entry"], start, part, r["n"]) for r in batch.to_pylist()
+                        for start, part in shared_parts(r["around"], length, r["starts"], span, width)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.binary(), pa.int32(), pa.binary(), pa.int64()))],
+                    ["entry", "start", "part", "n"])
+
+        parts = left.mapInArrow(cut, "entry binary, start int, part binary, n long")
+        again = materialize(parts.groupBy("part").agg(F.sum("n").alias("n")).where("n > 1").select("part"), "repeated-parts")
+        found = materialize(parts.select("entry", "start", "part").join(again, "part")
+                            .groupBy("entry").agg(F.collect_set("start").alias("starts")), "repeated-starts")
+        left, span = entries.join(found, "entry"), width
+    return found.select("entry", F.array_max("starts").cast("long").alias("left"), (length - F.array_min("starts")).cast("long").alias("right"))
+
+
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """(digest, spans) of the texts with bytes in a passage of ``length`` bytes that also starts elsewhere.
 
@@ -210,18 +260,20 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                                                      ["digest", "place", "hash"])
 
     found = materialize(texts.mapInArrow(find, "digest binary, place long, hash long"), "anchors")
-    again = materialize(found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated-hashes")
-    candidates = materialize(found.join(again, "hash").groupBy("digest").agg(F.collect_set("place").alias("places")), "repeated-anchors")
+    again = materialize(found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+                        .select("hash", (F.col("n") > MANY_OCCURRENCES).alias("frequent")), "repeated-hashes")
+    candidates = materialize(found.join(again, "hash").groupBy("digest").agg(F.collect_set(F.struct("place", "frequent")).alias("places")), "repeated-anchors")
     n_shards = 1 + (candidates.agg(F.sum(F.size("places"))).first()[0] or 0) // SHARD_SUFFIXES
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2000):
-            shards: dict[int, list[bytes]] = {}
+            shards: dict[int | None, list[bytes]] = {}  # frequent anchors have no shard
             rows = []
             for digest, text, places in zip(batch.column("digest").to_pylist(), text_bytes(batch), batch.column("places").to_pylist()):
-                for place in places:
+                for place, frequent in map(dict.values, places):
                     entry = suffix_entry(text, place, length)
-                    shards.setdefault(xxhash.xxh32_intdigest(entry[:ANCHOR_BYTES]) % n_shards, []).append(entry)
+                    shard = None if frequent else xxhash.xxh32_intdigest(entry[:ANCHOR_BYTES]) % n_shards
+                    shards.setdefault(shard, []).append(entry)
                     rows.append((None, None, digest, place, xxhash.xxh3_128_digest(entry)))
             rows += [(shard, write_run(entries), None, None, None) for shard, entries in shards.items()]
             yield pa.RecordBatch.from_arrays(
@@ -234,8 +286,10 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(repeated_reaches(rows["run"].tolist(), length), columns=["entry", "left", "right"])
 
-    reached = (written.where("run is not null").select("shard", "run").groupBy("shard")
+    reached = (written.where("shard is not null").select("shard", "run").groupBy("shard")
                .applyInPandas(merge, "entry binary, left long, right long"))
+    if not again.where("frequent").isEmpty():
+        reached = reached.union(frequent_reaches(written.where("shard is null and run is not null").select("run"), length))
     span = F.struct((F.col("place") - F.col("left")).alias("start"), (F.col("place") + F.col("right")).alias("end"))
     return (written.where("entry is not null").select("digest", "place", "entry").join(reached, "entry")
             .groupBy("digest").agg(F.collect_set(span).alias("spans")))

@@ -161,6 +161,16 @@ def test_repeated_passages_are_cut(docs, texts):
     assert sum(r["n_removed"] > 0 for r in found.values()) > 10
 
 
+def test_passages_around_frequent_anchors_are_cut_alike(docs, monkeypatch):
+    cut = lambda: sorted(tuple(r) for r in passages.cut_repeated_passages(docs).collect())
+    expected = cut()
+    monkeypatch.setattr(passages, "MANY_OCCURRENCES", 3)  # some anchors in one task, some over all tasks
+    assert cut() == expected
+    monkeypatch.setattr(passages, "MANY_OCCURRENCES", 1)
+    monkeypatch.setattr(passages, "repeated_reaches", lambda runs, length: 1 / 0)  # no group of surroundings is held in one task
+    assert cut() == expected
+
+
 def test_merged_runs_keep_order_and_common_prefixes():
     rng = np.random.default_rng(2)
     entries = [bytes(rng.integers(97, 99, rng.integers(1, 12)).tolist()) for _ in range(200)]
