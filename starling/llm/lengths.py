@@ -66,6 +66,18 @@ def limit_totals(histogram: DataFrame) -> DataFrame:
                     "total_tokens", (1 - F.col("n_longer") / F.col("all_docs")).alias("quantile")))
 
 
+def totals_at(histogram: DataFrame, limits: list[int]) -> DataFrame:
+    """The columns of ``limit_totals`` for each of ``limits``, whether or not a document is exactly that long."""
+    limit, n = F.col("limit"), F.col("n_docs")
+    longer = F.sum(F.when(F.col("n_tokens") > limit, n).otherwise(0))
+    return (histogram.withColumn("limit", F.explode(F.array(*map(F.lit, sorted(set(limits)))).cast("array<bigint>")))
+            .groupBy("limit").agg(
+                F.sum(F.when(F.col("n_tokens") == limit, n).otherwise(0)).alias("n_docs"), longer.alias("n_longer"),
+                F.sum(F.least("n_tokens", limit) * n).alias("truncated_tokens"),
+                F.sum(F.col("n_tokens") * n).alias("total_tokens"), (1 - longer / F.sum(n)).alias("quantile"))
+            .withColumnRenamed("limit", "n_tokens"))
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     histogram = length_histogram(read_table(spark, folder, "documents"))
     return limit_totals(materialize(histogram, "length-histogram"))  # used twice; written so that texts are encoded once

@@ -99,6 +99,19 @@ def test_length_totals(docs, token_ids):
         assert r["quantile"] == pytest.approx(sum(n <= limit for n in sizes) / len(sizes))
 
 
+def test_totals_at_limits_that_no_document_has(spark):
+    sizes = [0, 3, 3, 10, 5000]
+    histogram = spark.createDataFrame([(n, sizes.count(n)) for n in set(sizes)], "n_tokens long, n_docs long")
+    limits = [0, 2, 3, 4096, 4096, 9000]
+    rows = lengths.totals_at(histogram, limits).collect()
+    assert sorted(tuple(r)[:5] for r in rows) == [
+        (limit, sizes.count(limit), sum(n > limit for n in sizes), sum(min(n, limit) for n in sizes), sum(sizes)) for limit in sorted(set(limits))]
+    assert {r["n_tokens"]: r["quantile"] for r in rows}[4096] == pytest.approx(0.8)
+    known = {r["n_tokens"]: r for r in lengths.limit_totals(histogram).collect()}
+    assert all(r == known[r["n_tokens"]] for r in rows if r["n_tokens"] in known)
+    assert lengths.totals_at(histogram, []).count() == 0
+
+
 def test_base_counts_of_quality_rules(docs, texts):
     found = by_id(rules.apply_rules(docs))
     for i, text in enumerate(t or "" for t in texts):
