@@ -208,6 +208,17 @@ def test_language_model_scores(docs, texts):
     assert sum(found[i]["score"] for i in unseen) > sum(found[i]["base_score"] for i in unseen)
 
 
+def test_bits_per_byte_of_texts_and_corpus(docs, texts):
+    scores = mixing.score_documents(docs, docs).persist()
+    found, sizes = by_id(scores), [len((t or "").encode()) for t in texts]
+    for i, n in enumerate(sizes):
+        assert found[i]["n_bytes"] == n
+        assert found[i]["bits_per_byte"] == (pytest.approx(-found[i]["score"] / math.log10(2) / n) if n else None)
+    total = mixing.corpus_bits_per_byte(scores).first()
+    assert total["n_bytes"] == sum(sizes)
+    assert total["bits_per_byte"] == pytest.approx(-sum(r["score"] for r in found.values()) / math.log10(2) / sum(sizes))
+
+
 def test_word_probabilities_sum_to_one(docs):
     counts = mixing.word_counts(docs)
     vocabulary = mixing.frequent_vocabulary(counts, limit=150)
