@@ -45,6 +45,7 @@ class Vocabularies(NamedTuple):
     a_lengths: np.ndarray
     b_bytes: list[bytes]
     b_lengths: np.ndarray
+    written: dict[str, np.ndarray]      # every id as text, followed by the sign
 
 
 class Alignment(NamedTuple):
@@ -71,7 +72,8 @@ def vocabularies(folder: str) -> Vocabularies:
     a_lengths[list(ranks.values())] = [len(token) for token in ranks]
     b_bytes = [bytes([int(b.id_to_piece(k)[3:5], 16)]) if b.is_byte(k) else b.id_to_piece(k).replace("▁", " ").encode()
                for k in range(b.get_piece_size())]
-    return Vocabularies(a, b, a_lengths, b_bytes, np.array([len(token) for token in b_bytes]))
+    written = {sign: np.array([f"{k}{sign}" for k in range(max(len(a_lengths), len(b_bytes)))], object) for sign in ",|;"}
+    return Vocabularies(a, b, a_lengths, b_bytes, np.array([len(token) for token in b_bytes]), written)
 
 
 def align(text: str, known: Vocabularies) -> Alignment:
@@ -82,20 +84,23 @@ def align(text: str, known: Vocabularies) -> Alignment:
     a_ids, b_ids = np.array(known.a.encode_ordinary(f" {text}"), np.int64), np.array(b_ids, np.int64)
     a_ends, b_ends = known.a_lengths[a_ids].cumsum(), known.b_lengths[b_ids].cumsum()
     # Between two neighbouring ends, of whichever vocabulary, lie the bytes that one pair of tokens shares.
-    ends = np.union1d(a_ends, b_ends)
+    ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+    ends = ends[np.append(ends[1:] != ends[:-1], True)]
     pairs = b_ids[np.searchsorted(b_ends, ends)] << 16 | a_ids[np.searchsorted(a_ends, ends)]
     return Alignment(a_ids, b_ids, a_ends, b_ends, pairs)
 
 
-def groups_text(found: Alignment) -> tuple[int, str]:
+def groups_text(found: Alignment, known: Vocabularies) -> tuple[int, str]:
     """Number of groups, and their ids written as ``a1,a2|b1;a3|b2,b3``."""
-    cuts = np.intersect1d(found.a_ends, found.b_ends)
-    signed = []
-    for ids, ends, sign in ((found.a_ids, found.a_ends, "|"), (found.b_ids, found.b_ends, ";")):
-        closes = np.isin(ends, cuts, assume_unique=True)
-        signed += [f"{k}{sign if last else ','}" for k, last in zip(ids.tolist(), closes.tolist())]
-    group = np.concatenate([2 * np.searchsorted(cuts, found.a_ends), 2 * np.searchsorted(cuts, found.b_ends) + 1])
-    return len(cuts), "".join([signed[k] for k in np.argsort(group, kind="stable").tolist()])[:-1]
+    cuts = np.intersect1d(found.a_ends, found.b_ends, assume_unique=True)
+    tokens, places = [], []
+    for side, (ids, ends, sign) in enumerate(((found.a_ids, found.a_ends, "|"), (found.b_ids, found.b_ends, ";"))):
+        group = np.searchsorted(cuts, ends)
+        closes = np.append(group[1:] != group[:-1], True)
+        tokens.append(np.where(closes, known.written[sign][ids], known.written[","][ids]))
+        places.append(2 * group + side)
+    order = np.argsort(np.concatenate(places), kind="stable")
+    return len(cuts), "".join(np.concatenate(tokens)[order].tolist())[:-1]
 
 
 def _places(pairs: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -192,7 +197,7 @@ def _measure(folder: str, docs: pa.Table, counted: pa.Table) -> pa.Table:
             rows.append((doc_id, 0, 0, 0, 0, 0, 0, ""))
             continue
         at = np.searchsorted(pairs, found.pairs)
-        n_groups, groups = groups_text(found)
+        n_groups, groups = groups_text(found, known)
         rows.append((doc_id, len(found.a_ids), len(found.b_ids), n_groups, len(at), int(best[at].sum()), int(counts[at].sum()),
                      hashlib.sha256(groups.encode()).hexdigest()))
     names = [field.split()[0] for field in RESULT.split(", ")]

@@ -48,7 +48,8 @@ def expected_rows(texts):
             rows.append((doc_id, 0, 0, 0, 0, 0, 0, ""))
             continue
         groups, waiting, read = [([], [])], [iter(side) for side in sides], [0, 0]
-        while min(read) < sum(len(t) for _, t in sides[0]):
+        n_bytes = sum(len(t) for _, t in sides[0])
+        while min(read) < n_bytes:
             if read[0] == read[1] and groups[-1][0]:
                 groups.append(([], []))
             behind = int(read[1] < read[0])
