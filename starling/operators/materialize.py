@@ -59,6 +59,12 @@ def materialize(df: DataFrame, label: str, partition_by: tuple[str, ...] = ()) -
     return spark.read.parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt over all cores if it comes in fewer partitions, as a table of one large file does."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def measured_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate of ``df``; for a written table, its files' size."""
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

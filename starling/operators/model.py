@@ -18,16 +18,13 @@ Several shrinkage values are fitted in one pass: lambda is carried as one
 column per value (``e_0 .. e_{L-1}``), so each stage is a single grouped
 aggregate with L sums, and rows are never multiplied by the grid size.
 
-Scale. Each effect table is written to the checkpoint folder, so later stages
-read a short plan. An effect table whose written size is within the session's
-broadcast threshold (measured from its files, not assumed) is joined by
-broadcast; a larger one (items or users at scale) is joined by shuffle, with
-AQE splitting skewed partitions. The residual table carries one value per
-shrinkage value, so it is much wider than the training rows: it is written
-only once its plan holds two shuffle joins. Until then a later stage re-runs
-the one shuffle join over the narrow training rows, which costs less than
-writing and reading the wide table; after it, every later stage reads the
-written table.
+Scale. The training rows are read twice, whatever the number of keys: once
+for the first effect and once for the second. From then on only sums matter,
+so the rows are added up per combination of the remaining keys, which are few
+(genres, release year, age), and the other effects are fitted on these sums.
+Effect tables are written to the checkpoint folder and joined without hints:
+Spark broadcasts one whose written size is within the session's threshold, and
+otherwise shuffles, with AQE splitting the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -98,53 +95,55 @@ def training_mean(train: DataFrame, label: str = "rating") -> tuple[float, int]:
     return float(row["mu"]), int(row["n"])
 
 
-def fit_effects(train: DataFrame, keys: Sequence[str] = MODEL_KEYS,
-                lams: Sequence[float] = (0.0,), label: str = "rating",
-                mu: tuple[float, int] | None = None,
-                write_residuals: bool | None = None) -> EffectsModel:
-    """Fit the sequential effects for every shrinkage value in ``lams`` at once."""
-    keys = tuple(keys)
-    lams = tuple(float(x) for x in lams)
-    mu_value, n_train = mu if mu is not None else training_mean(train, label)
-    model = EffectsModel(mu=mu_value, n_train=n_train, lams=lams, keys=keys)
-    if not keys:
-        return model
-    n_l = len(lams)
-    cur = train.select(label, *keys).withColumn("_r0", F.col(label) - F.lit(mu_value))
-    residual = [F.col("_r0")] * n_l
-    pending = 0  # shuffle joins in the plan of ``cur`` since it was last written
+def sequential_effects(rows: DataFrame, keys: Sequence[str], lams: Sequence[float],
+                       residual: str = "residual", by: Sequence[str] = ()) -> list[DataFrame]:
+    """One effect table per key: ``*by, key, n, e_0 ..``, fitted in order on what the keys before it leave.
+
+    ``residual`` is the rating minus the mean. With ``by``, every combination
+    of these columns has effects of its own.
+    """
+    tables: list[DataFrame] = []
+    cur = rows.select(*by, *keys, F.col(residual).alias("_r"))
+    left, count = [F.col("_r")] * len(lams), F.count(F.lit(1))
     for j, key in enumerate(keys):
-        if j == 0:
-            agg = cur.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum("_r0").alias("_s"))
-            sums = [F.col("_s")] * n_l
-        else:
-            agg = cur.groupBy(key).agg(F.count(F.lit(1)).alias("n"),
-                                       *[F.sum(r).alias(f"_s{i}") for i, r in enumerate(residual)])
-            sums = [F.col(f"_s{i}") for i in range(n_l)]
-        total = [F.col("_s")] if j == 0 else []
-        effects = agg.select(key, "n", *total, *[(s / (F.col("n") + F.lit(lam))).alias(f"e_{i}")
-                                                 for i, (s, lam) in enumerate(zip(sums, lams))])
-        effects = materialize(effects, f"effects-{key}")
-        small = fits_broadcast(effects)
-        model.effects.append(effects)
-        model.small.append(small)
+        sums = [F.sum("_r").alias("_s")] if j == 0 else [F.sum(r).alias(f"_s{i}") for i, r in enumerate(left)]
+        agg = cur.groupBy(*by, key).agg(count.cast("bigint").alias("n"), *sums)
+        effect = [F.col("_s" if j == 0 else f"_s{i}") / (F.col("n") + F.lit(lam)) for i, lam in enumerate(lams)]
+        table = agg.select(*by, key, "n", *(["_s"] if j == 0 else []), *[e.alias(f"e_{i}") for i, e in enumerate(effect)])
+        tables.append(materialize(table, f"effects-{key}"))
         if j == len(keys) - 1:
             break
         if j == 0:
             # The first effect follows from a group's sum and size for any shrinkage, so rows
             # carry these two numbers into the next shuffle instead of one residual per value.
-            sizes = effects.select(key, F.col("_s").alias("_s1"), F.col("n").alias("_n1"))
-            cur = join_null_safe(cur, sizes, [key], "inner").select(label, *keys, "_r0", "_s1", "_n1")
-            residual = [F.col("_r0") - F.col("_s1") / (F.col("_n1") + F.lit(lam)) for lam in lams]
+            sizes = tables[0].select(*by, key, "_s", F.col("n").alias("_n1"))
+            cur = join_null_safe(cur, sizes, [*by, key], "inner").select(*by, *keys[1:], "_r", "_s", "_n1")
+            left = [F.col("_r") - F.col("_s") / (F.col("_n1") + F.lit(lam)) for lam in lams]
+            continue
+        joined = join_null_safe(cur, tables[j].drop("n"), [*by, key], "inner")
+        size = F.lit(1) if j == 1 else F.col("_n")
+        rest = [(r - size * F.col(f"e_{i}")).alias(f"_r{i}") for i, r in enumerate(left)]
+        if j == 1:
+            joined = joined.select(*by, *keys[2:], *rest).groupBy(*by, *keys[2:]).agg(
+                F.count(F.lit(1)).alias("_n"), *[F.sum(f"_r{i}").alias(f"_r{i}") for i in range(len(lams))])
+            cur = materialize(joined, "residual-sums")
         else:
-            joined = join_null_safe(cur, effects.drop("n"), [key], "inner")
-            new_res = [(r - F.col(f"e_{i}")).alias(f"_r{i}") for i, r in enumerate(residual)]
-            cur = joined.select(label, *keys, *new_res)
-            residual = [F.col(f"_r{i}") for i in range(n_l)]
-        pending += 0 if small else 1
-        if (pending >= 2) if write_residuals is None else write_residuals:
-            cur = materialize(cur, f"residual-{key}")
-            pending = 0
+            cur = joined.select(*by, *keys[j + 1:], "_n", *rest)
+        left, count = [F.col(f"_r{i}") for i in range(len(lams))], F.sum("_n")
+    return tables
+
+
+def fit_effects(train: DataFrame, keys: Sequence[str] = MODEL_KEYS,
+                lams: Sequence[float] = (0.0,), label: str = "rating",
+                mu: tuple[float, int] | None = None) -> EffectsModel:
+    """Fit the sequential effects for every shrinkage value in ``lams`` at once."""
+    keys = tuple(keys)
+    lams = tuple(float(x) for x in lams)
+    mu_value, n_train = mu if mu is not None else training_mean(train, label)
+    model = EffectsModel(mu=mu_value, n_train=n_train, lams=lams, keys=keys)
+    rows = train.select(*keys, (F.col(label) - F.lit(mu_value)).alias("residual"))
+    model.effects = sequential_effects(rows, keys, lams)
+    model.small = [fits_broadcast(e) for e in model.effects]
     return model
 
 

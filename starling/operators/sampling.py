@@ -64,10 +64,8 @@ def _interpolated_quantile(values: list[float], cum: list[int], n: int, q: float
         return values[bisect.bisect_right(cum, k)]
 
     a = order_stat(lo)
-    if frac == 0:
-        return a
     b = order_stat(min(lo + 1, n - 1))
-    return a + frac * (b - a)
+    return a if frac == 0 or a == b else a + frac * (b - a)
 
 
 def breaks_and_sizes(df: DataFrame, value_col: str = "rating",
@@ -105,10 +103,14 @@ def quota(n: int, p: float) -> int:
 
 
 def _sample_key(seed: int, salt: str, id_cols: Sequence[str], value_col: str) -> Column:
-    """Digest, value and row id as fixed-width text: unique per row and ordered in that sequence."""
-    micros = F.round(F.col(value_col) * 1_000_000).cast("long") + F.lit(1 << 62)
+    """Digest, value and row id as fixed-width text: unique per row and ordered in that sequence.
+
+    Values beyond a trillion, infinite ones included, are ordered by a checksum.
+    """
+    within = F.greatest(F.least(F.col(value_col).cast("double"), F.lit(1e12)), F.lit(-1e12))
+    micros = F.round(within * 1_000_000).cast("long") + F.lit(1 << 62)
     return F.concat(sample_digest(seed, salt, *id_cols), F.lpad(F.hex(micros), 16, "0"),
-                    F.lpad(F.hex(F.col(ROW_ID)), 16, "0"))
+                    F.lpad(F.hex(F.crc32(F.col(value_col).cast("string"))), 8, "0"), F.lpad(F.hex(F.col(ROW_ID)), 16, "0"))
 
 
 def _threshold_keys(keyed: DataFrame, quotas: dict[int, int]) -> dict[int, str]:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starling.operators.materialize import materialize
+from starling.operators.materialize import materialize, spread
 from starling.operators.sampling import ROW_ID, holdout_split, model_input, with_row_id
 
 RATING_COLUMNS = ("user_id", "item_id", "rating", "ts")
@@ -26,7 +26,7 @@ RATING_COLUMNS = ("user_id", "item_id", "rating", "ts")
 
 def outer_split(ratings: DataFrame, p: float = 0.1, seed: int = 1) -> tuple[DataFrame, dict]:
     """Model-input rows labelled ``dev`` or ``validation`` (plus ``outer_candidate``)."""
-    base = materialize(with_row_id(model_input(ratings).select(*RATING_COLUMNS)), "model-input")
+    base = materialize(with_row_id(spread(model_input(ratings).select(*RATING_COLUMNS))), "model-input")
     labelled, info = holdout_split(base, p=p, seed=seed, salt="outer", flag_col="outer_candidate",
                                    held_col="_held")
     labelled = labelled.withColumn(

@@ -225,8 +225,7 @@ def test_latest_ratings_matches_a_plain_loop(spark, odd):
     assert got == want
 
 
-@pytest.mark.parametrize("write_residuals", [None, True, False])
-def test_fit_without_broadcast_matches_the_broadcast_fit(spark, tiny, write_residuals):
+def test_fit_without_broadcast_matches_the_broadcast_fit(spark, tiny):
     from starling.operators.model import MODEL_KEYS
     from starling.plans.inputs import rows_of
     train = rows_of(spark, tiny, "train")
@@ -234,7 +233,7 @@ def test_fit_without_broadcast_matches_the_broadcast_fit(spark, tiny, write_resi
     expected = fit_effects(train, MODEL_KEYS, lams)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = fit_effects(train, MODEL_KEYS, lams, write_residuals=write_residuals)
+        shuffled = fit_effects(train, MODEL_KEYS, lams)
         assert not any(shuffled.small)
         for i in range(len(lams)):
             assert_same_rows([tuple(r) for r in shuffled.long_table(i).collect()],

@@ -88,3 +88,14 @@ def test_split_properties(spark, odd):
     again, _ = three_way_split(ratings.repartition(13, "user_id"))
     assert _sorted(again.select(*COLS, "split").collect()) == _sorted(labels.select(*COLS, "split").collect())
     assert info["outer"]["breaks"] == sorted(info["outer"]["breaks"])
+
+
+def test_any_rating_can_be_split(spark):
+    values = [1.0, 4.5, -3.0, 1e13, -1e300, float("inf"), float("-inf")]
+    rows = [(u, i, values[(u * i) % 7], None) for u in range(30) for i in range(10)]
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long")
+    labels, _ = three_way_split(ratings)
+    again, _ = three_way_split(ratings.repartition(7))
+    found = sorted((tuple(r)[:5] for r in labels.collect()), key=repr)
+    assert found == sorted((tuple(r)[:5] for r in again.collect()), key=repr)
+    assert sorted((r[:4] for r in found), key=repr) == sorted(rows, key=repr) and {r[4] for r in found} == {"train", "test", "validation"}
