@@ -5,7 +5,8 @@ their bytes overlap, and bytes at which tokens of both end cut the text into
 groups that can be exchanged for one another. How often two ids are linked in
 the whole corpus tells which id of one vocabulary stands for one of the other.
 
-A first pass aligns blocks of documents and counts each block's pairs of ids.
+Texts are encoded once and kept as ids, in two bytes each. A first pass aligns
+blocks of documents and counts each block's pairs of ids.
 The distinct pairs get a minimal perfect hash, so that the counts of all blocks
 are dense vectors, which are summed as a tree. Then each block gets the counts
 of its own pairs, and a second pass aligns its documents again and looks their
@@ -18,6 +19,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -28,7 +30,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm.texts import read_table, texts
+from starling.llm.texts import read_table, slices, texts
 from starling.llm.tokens import SPLIT, VOCABULARY, tokenizer_folder
 from starling.operators.materialize import materialize
 
@@ -76,12 +78,19 @@ def vocabularies(folder: str) -> Vocabularies:
     return Vocabularies(a, b, a_lengths, b_bytes, np.array([len(token) for token in b_bytes]), written)
 
 
-def align(text: str, known: Vocabularies) -> Alignment:
-    """The tokens of a space and the text; none if the text is empty or the second vocabulary changes it."""
+def encode(text: str, known: Vocabularies) -> tuple[bytes, bytes]:
+    """Ids of a space and the text in both vocabularies; none if the text is empty or the second vocabulary changes it."""
     b_ids = known.b.encode(text)
     if not text or b"".join([known.b_bytes[k] for k in b_ids]) != b" " + text.encode():
+        return b"", b""
+    return tuple(np.array(ids, np.uint16).tobytes() for ids in (known.a.encode_ordinary(f" {text}"), b_ids))
+
+
+def align(a: bytes, b: bytes, known: Vocabularies) -> Alignment:
+    """The tokens of one text, from its ids in both vocabularies."""
+    a_ids, b_ids = np.frombuffer(a, np.uint16).astype(np.int64), np.frombuffer(b, np.uint16).astype(np.int64)
+    if not len(a_ids):
         return NOTHING
-    a_ids, b_ids = np.array(known.a.encode_ordinary(f" {text}"), np.int64), np.array(b_ids, np.int64)
     a_ends, b_ends = known.a_lengths[a_ids].cumsum(), known.b_lengths[b_ids].cumsum()
     # Between two neighbouring ends, of whichever vocabulary, lie the bytes that one pair of tokens shares.
     ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
@@ -150,9 +159,21 @@ def _row(*values: object, names: str) -> pa.Table:
     return pa.table({name: [value] for name, value in zip(names.split(), values)})
 
 
-def _count_pairs(folder: str, docs: pa.Table) -> pa.Table:
+def _encode_texts(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known = vocabularies(folder)
-    found = [align(text, known).pairs for text in texts(docs)]
+    for batch in slices(batches, 200):
+        a, b = zip(*[encode(text, known) for text in texts(batch)])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("block"), pa.array(a, pa.binary()), pa.array(b, pa.binary())],
+                                         names=["doc_id", "block", "a", "b"])
+
+
+def _alignments(docs: pa.Table, known: Vocabularies) -> Iterator[Alignment]:
+    for a, b in zip(docs.column("a"), docs.column("b")):
+        yield align(a.as_py(), b.as_py(), known)
+
+
+def _count_pairs(folder: str, docs: pa.Table) -> pa.Table:
+    found = [alignment.pairs for alignment in _alignments(docs, vocabularies(folder))]
     pairs, counts = np.unique(np.concatenate(found), return_counts=True)
     return pa.table({"block": np.full(len(pairs), docs.column("block")[0].as_py()), "pair": pairs, "n": counts})
 
@@ -191,8 +212,7 @@ def _measure(folder: str, docs: pa.Table, counted: pa.Table) -> pa.Table:
     known, order = vocabularies(folder), np.argsort(_column(counted, "pair"))
     pairs, counts, best = (_column(counted, name)[order] for name in ("pair", "count", "best"))
     rows = []
-    for doc_id, text in zip(docs.column("doc_id").to_pylist(), texts(docs)):
-        found = align(text, known)
+    for doc_id, found in zip(docs.column("doc_id").to_pylist(), _alignments(docs, known)):
         if not len(found.pairs):
             rows.append((doc_id, 0, 0, 0, 0, 0, 0, ""))
             continue
@@ -219,7 +239,8 @@ def align_vocabularies(docs: DataFrame, folder: str | None = None) -> DataFrame:
     folder = folder or tokenizer_folder()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
-    blocked = docs.select("doc_id", "text", F.expr(f"pmod(xxhash64(doc_id), {blocks})").alias("block"))
+    blocked = materialize(docs.select("doc_id", "text", F.expr(f"pmod(xxhash64(doc_id), {blocks})").alias("block")).mapInArrow(
+        lambda batches: _encode_texts(folder, batches), "doc_id long, block long, a binary, b binary"), "token-ids")
 
     counted = materialize(blocked.groupBy("block").applyInArrow(
         lambda table: _count_pairs(folder, table), "block long, pair long, n long"), "pair-counts")
@@ -240,7 +261,7 @@ def align_vocabularies(docs: DataFrame, folder: str | None = None) -> DataFrame:
     totals = by_part.cogroup(summed.crossJoin(every_part).groupBy("shard", "part")).applyInArrow(
         _look_up, "block long, pair long, count long, best boolean")
     return blocked.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
-        lambda texts_, counts: _measure(folder, texts_, counts), RESULT)
+        lambda ids, counts: _measure(folder, ids, counts), RESULT)
 
 
 def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
