@@ -19,8 +19,9 @@ and to the right. Where both reaches add up to ``length``, the bytes between
 them are repeated.
 
 A set of neighbours has to fit in one task. The surroundings of anchors that
-occur very often are left out of the shards, and Spark counts digests of the
-passages around these anchors instead, which it can spread over all tasks.
+occur very often are left out of the shards. Spark counts digests of the
+stretches around these anchors instead, which it can spread over all tasks, and
+cuts only those finer that agree with others in part.
 """
 
 from __future__ import annotations
@@ -45,8 +46,8 @@ ANCHOR_BYTES = 32
 SHARD_SUFFIXES = 50_000
 #: Occurrences of an anchor up to which its surroundings are sorted in one task.
 MANY_OCCURRENCES = 5_000
-#: Passages around a frequent anchor are first compared in groups of so many neighbouring starts, by the bytes these share.
-STARTS = (64, 8, 1)
+#: Neighbouring starts of passages around a frequent anchor that are compared together, from coarse to fine.
+STRETCH_STARTS = (64, 8, 1)
 #: Positions handled at once when anchors are looked for.
 STRETCH = 1 << 18
 #: Never part of UTF-8: fills up what a text's end or start cuts off.
@@ -203,46 +204,58 @@ def repeated_reaches(runs: list[bytes], length: int) -> Iterator[tuple[bytes, in
     yield from settle()
 
 
-def shared_parts(entry: bytes, length: int, starts: list[int], span: int, width: int) -> Iterator[tuple[int, bytes]]:
-    """Start and digest of what ``width`` neighbouring passages around the entry's anchor share.
+def stretches(entry: bytes, length: int, bands: list[dict], width: int) -> Iterator[tuple[int, int, int, bytes, bytes]]:
+    """The passages around an anchor in stretches of up to ``width`` neighbouring starts: (low, high, n, stretch, core).
 
-    A start is the number of bytes before the anchor. Only those in the
-    ``span`` from each of ``starts`` on are looked at.
+    A start is the number of bytes before the anchor. ``bands`` are the ranges of
+    starts to look at (low, high, n). ``stretch`` is the digest of all bytes that
+    the passages cover, ``core`` that of the bytes in every passage that can
+    start there.
     """
     after, before = entry[:length].rstrip(PAD), entry[length:-1]
     text, at = before[::-1] + after, len(before)
-    for first in starts:
-        for start in range(first, first + span, width):
-            if length - len(after) < start + width and start <= at:
-                yield start, xxhash.xxh3_128_digest(text[at - start:at - start - width + 1 + length], start)
+    for low, high, n in map(dict.values, bands):
+        for first in range(low - low % width, high + 1, width):
+            a, b = max(low, first), min(high, first + width - 1)
+            core = text[at - first:max(0, at - first - width + 1 + length)]
+            yield a, b, n, xxhash.xxh3_128_digest(text[at - b:at - a + length], a), xxhash.xxh3_128_digest(core, first)
 
 
 def frequent_reaches(runs: DataFrame, length: int) -> DataFrame:
-    """(entry, left, right) as ``repeated_reaches`` gives them, over all of ``runs`` (run), whatever number of entries share an anchor."""
+    """(entry, left, right) as ``repeated_reaches`` gives them, over all of ``runs`` (run), whatever number of entries share an anchor.
+
+    A stretch that occurs twice repeats all its passages, so it is settled.
+    One that occurs once is cut into shorter ones if another stretch has the
+    same core. Each distinct stretch is cut once, however many entries have it.
+    """
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in batch.column("run"):
-                rows = [(xxhash.xxh3_128_digest(entry), entry, 1 + again) for _, again, entry in read_run(run.as_py())]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), ["entry", "around", "n"])
-
-    entries = materialize(runs.mapInArrow(unpack, "entry binary, around binary, n long")
-                          .groupBy("entry").agg(F.any_value("around").alias("around"), F.sum("n").alias("n")), "frequent-anchors")
-    left, span = entries.withColumn("starts", F.array(F.lit(0))), length
-    for width in STARTS:
-        def cut(batches: Iterator[pa.RecordBatch], span=span, width=width) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, 100):
-                rows = [(r["entry"], start, part, r["n"]) for r in batch.to_pylist()
-                        for start, part in shared_parts(r["around"], length, r["starts"], span, width)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.binary(), pa.int32(), pa.binary(), pa.int64()))],
-                    ["entry", "start", "part", "n"])
-
-        parts = left.mapInArrow(cut, "entry binary, start int, part binary, n long")
-        again = materialize(parts.groupBy("part").agg(F.sum("n").alias("n")).where("n > 1").select("part"), "repeated-parts")
-        found = materialize(parts.select("entry", "start", "part").join(again, "part")
-                            .groupBy("entry").agg(F.collect_set("start").alias("starts")), "repeated-starts")
-        left, span = entries.join(found, "entry"), width
-    return found.select("entry", F.array_max("starts").cast("long").alias("left"), (length - F.array_min("starts")).cast("long").alias("right"))
+                rows = [(xxhash.xxh3_128_digest(entry), entry, max(0, length - len(entry[:length].rstrip(PAD))), len(entry) - length - 1, 1 + again)
+                        for _, again, entry in read_run(run.as_py())]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), ["entry", "around", "low", "high", "n"])
+
+    def cut(width: int):
+        def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches):
+                rows = [(r["entry"], *part) for r in batch.to_pylist() for part in stretches(r["around"], length, r["bands"], width)]
+                if rows:
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), ["entry", "low", "high", "n", "stretch", "core"])
+        return cut_batches
+
+    entries = materialize(runs.mapInArrow(unpack, "entry binary, around binary, low long, high long, n long")
+                          .groupBy("entry").agg(*[F.any_value(c).alias(c) for c in ("around", "low", "high")], F.sum("n").alias("n")), "frequent-anchors")
+    reached = entries.where("n > 1").select("entry", "low", "high")
+    bands = entries.select("entry", "around", F.array(F.struct("low", "high", "n")).alias("bands"))
+    for width in STRETCH_STARTS:
+        parts = materialize(bands.mapInArrow(cut(width), "entry binary, low long, high long, n long, stretch binary, core binary"), "stretches")
+        distinct = materialize(parts.groupBy("stretch").agg(F.min(F.struct("entry", "low", "high", "core")).alias("of"), F.sum("n").alias("n"))
+                               .select("stretch", "of.*", "n"), "distinct-stretches")
+        reached = reached.union(parts.where("n = 1").join(distinct.where("n > 1").select("stretch"), "stretch").select("entry", "low", "high"))
+        unsettled = distinct.groupBy("core").agg(F.count("*").alias("held"), F.min("n").alias("least")).where("held > 1 and least = 1").select("core")
+        again = distinct.join(unsettled, "core").groupBy("entry").agg(F.collect_list(F.struct("low", "high", "n")).alias("bands"))
+        bands = entries.select("entry", "around").join(again, "entry")
+    return reached.groupBy("entry").agg(F.max("high").alias("left"), (length - F.min("low")).alias("right"))
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
