@@ -7,7 +7,8 @@ The hashes of neighbouring records are combined into nodes over ranges of file
 offsets, sixteen ranges to a wider one, up to one root per archive. Two
 replicas with equal roots hold the same bytes. Where roots differ, only the
 differing nodes are followed down, so the work after the roots grows with the
-damage and not with the archives.
+damage and not with the archives. A lost record moves all later ones of its
+archive; in the ranges that differ, records are matched by their ids and hashes.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from __future__ import annotations
 import gzip
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.llm.texts import slices, text_bytes
@@ -42,16 +44,18 @@ def gzip_record(record: bytes) -> bytes:
     return member if member.endswith(b"\0") else member + EMPTY_MEMBER
 
 
-def page_records(pages: DataFrame, archive_pages: int = ARCHIVE_PAGES) -> DataFrame:
+def page_records(pages: DataFrame, archive_pages: int = ARCHIVE_PAGES, date: datetime | None = None) -> DataFrame:
     """(archive, place, record) for every row of ``pages`` (page_id, url, html): gzipped WARC resource records dealt over archives.
 
-    NULL urls and bodies are written as empty ones.
+    NULL urls and bodies are written as empty ones. ``date`` is when the pages
+    were fetched, by default the present time.
     """
+    date = (date or datetime.now(timezone.utc)).astimezone(timezone.utc)
     n_archives = 1 + pages.count() // archive_pages
     body = F.coalesce("html", F.lit(""))
     record = F.concat(
         F.lit("WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
-        F.lit(">\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")),
+        F.lit(f">\r\nWARC-Date: {date:%Y-%m-%dT%H:%M:%SZ}\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(body).cast("string"), F.lit(SEPARATOR), body, F.lit(SEPARATOR))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,8 +176,12 @@ def damaged_records(a: DataFrame, b: DataFrame) -> DataFrame:
     ``a`` and ``b`` have archive, offset, record_id and digest. ``state`` is
     "damaged in first", "damaged in second" or "damaged in both" where a record
     can't be read, even if both replicas hold the same bytes. Otherwise it is
-    "changed" where both have a record at the offset, else "only in first" or
-    "only in second". Equal replicas of whole records, empty ones too, give no rows.
+    "changed" where both have a record of that id, else "only in first" or
+    "only in second". A record that only lies elsewhere in its archive is no
+    difference. An unreadable record is matched with the one at its offset; if
+    others before it were lost, both are reported. Where an archive holds a
+    record several times, its copies are matched in order. Equal replicas of
+    whole records, empty ones too, give no rows.
     """
     last = a.select("offset").union(b.select("offset")).agg(F.max("offset")).first()[0] or 0
     n_levels = 1
@@ -191,11 +199,26 @@ def damaged_records(a: DataFrame, b: DataFrame) -> DataFrame:
     place = F.floor(F.col("offset") / RANGE_BYTES).alias("node")
     for records in (a, b):
         suspects = suspects.union(records.where("record_id = ''").select("archive", place))
-    one, other = (records.select("archive", "offset", place, F.struct("record_id", "digest").alias(name)).join(suspects, ["archive", "node"], "left_semi").drop("node")
-                  for records, name in ((a, "one"), (b, "other")))
-    broken = [F.coalesce(F.col(f"{name}.record_id") == "", F.lit(False)) for name in ("one", "other")]
-    state = (F.when(broken[0] & broken[1], "damaged in both").when(broken[0], "damaged in first").when(broken[1], "damaged in second")
-             .when(F.col("other").isNull(), "only in first").when(F.col("one").isNull(), "only in second").otherwise("changed"))
-    return (one.join(other, ["archive", "offset"], "full")
-            .where(~F.col("one.digest").eqNullSafe(F.col("other.digest")) | broken[0] | broken[1])
-            .select("archive", "offset", F.coalesce(F.nullif("one.record_id", F.lit("")), "other.record_id", F.lit("")).alias("record_id"), state.alias("state")))
+    sides = [records.select("archive", "offset", "record_id", "digest", place, F.lit(side).alias("side")).join(suspects, ["archive", "node"], "left_semi")
+             for side, records in enumerate((a, b))]
+    return _unmatched(sides[0].unionByName(sides[1]))
+
+
+def _unmatched(records: DataFrame) -> DataFrame:
+    """Differences among ``records`` (archive, offset, record_id, digest, side) of two replicas, whatever their offsets."""
+    unreadable = F.col("record_id") == ""
+    alike = Window.partitionBy("archive", "record_id", "digest")
+    copy = lambda *keys: F.row_number().over(Window.partitionBy("archive", "side", *keys).orderBy("offset"))
+    fewest = F.least(F.count(F.when(F.col("side") == 0, 1)).over(alike), F.count(F.when(F.col("side") == 1, 1)).over(alike))
+    left = records.withColumn("copy", copy("record_id", "digest")).withColumn("fewest", fewest).where(unreadable | (F.col("copy") > F.col("fewest")))
+
+    by_offset = F.max(unreadable).over(Window.partitionBy("archive", "offset"))
+    left = left.withColumn("at", F.when(by_offset, F.col("offset")))
+    left = left.withColumn("id", F.when(F.col("at").isNull(), F.col("record_id"))).withColumn("copy", copy("at", "id"))
+    of = lambda column, side: F.min(F.when(F.col("side") == side, F.col(column)))
+    one, other = F.col("one"), F.col("other")
+    state = (F.when((one == "") & (other == ""), "damaged in both").when(one == "", "damaged in first").when(other == "", "damaged in second")
+             .when(other.isNull(), "only in first").when(one.isNull(), "only in second").otherwise("changed"))
+    return (left.groupBy("archive", "at", "id", "copy")
+            .agg(F.coalesce(of("offset", 0), of("offset", 1)).alias("offset"), of("record_id", 0).alias("one"), of("record_id", 1).alias("other"))
+            .select("archive", "offset", F.coalesce(F.nullif(one, F.lit("")), other, F.lit("")).alias("record_id"), state.alias("state")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -70,6 +71,23 @@ def test_leaks_with_replaced_words_are_found(spark):
     assert leaks.benchmark_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_short_items_are_found_wherever_enough_words_agree(spark):
+    rng = random.Random(9)
+    items = {n: [f"s{n}x{k}" for k in range(n)] for n in range(1, 9)}
+    rows, expected = [], set()
+    for n, item in items.items():
+        for replaced in ([], *([k] for k in range(n)), *([k, (k + 1) % n] for k in range(n) if n > 1)):
+            own = ["other" if k in replaced else word for k, word in enumerate(item)]
+            if n - len(replaced) >= 0.8 * n:
+                expected.add((len(rows), n))
+            rows.append((len(rows), " ".join(["w"] * rng.randrange(4) + own + ["w"] * rng.randrange(4))))
+    rows.append((len(rows), " ".join(items[3] * 50_000)))  # a very long text
+    expected.add((len(rows) - 1, 3))
+    found = leaks.benchmark_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"),
+                                  spark.createDataFrame([(n, " ".join(x)) for n, x in items.items()], "item_id bigint, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
+
+
 def test_archives_round_trip_and_damage_is_located(spark):
     rows = [(i, f"http://x/{i}", f"<p>{'é' * (i * 37 % 900)}\r\n\r\nWARC/1.0\r\n</p>") for i in range(300)] + [(300, None, None), (301, "", "")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
@@ -87,6 +105,24 @@ def test_archives_round_trip_and_damage_is_located(spark):
     assert found == {("<urn:page:77>", "only in first"), ("<urn:page:123>", "changed")}
 
 
+def test_lost_and_added_records_are_one_row_each(spark):
+    rows = [(i, f"http://x/{i}", " ".join(str(i * k) for k in range(i % 50 * 40))) for i in range(200)]
+    rows += [(7, "http://x/7", "again")] * 3
+
+    def stored(kept):
+        path = scratch_path(spark, "test-archive")
+        archives.write_archives(archives.page_records(spark.createDataFrame(kept, "page_id bigint, url string, html string"), date=datetime(2020, 1, 2)), path)
+        return archives.archive_records(spark, path).persist()
+
+    whole = stored(rows)
+    lost = stored([r for r in rows if r[0] not in (3, 150)][:-1])
+    changed = stored([(r[0], r[1], "new") if r[0] == 60 else r for r in rows if r[0] != 20])
+    differences = lambda *pair: sorted((r["record_id"], r["state"]) for r in archives.damaged_records(*pair).collect())
+    assert differences(whole, lost) == [(f"<urn:page:{i}>", "only in first") for i in (150, 3, 7)]
+    assert differences(lost, whole) == [(f"<urn:page:{i}>", "only in second") for i in (150, 3, 7)]
+    assert differences(whole, changed) == [("<urn:page:20>", "only in first"), ("<urn:page:60>", "changed")]
+
+
 def test_damaged_bytes_on_disk_are_located(spark, tmp_path):
     rows = [(i, f"http://x/{i}", " ".join(str(i * k) for k in range(200))) for i in range(40)]
     path = scratch_path(spark, "test-archive")
