@@ -80,6 +80,16 @@ def anchors(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
     return places, hashes[places].view("i8")
 
 
+def anchor_runs(text: bytes, places: np.ndarray, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of each run of neighbouring anchors with equal surroundings, as in one character repeated."""
+    starts, at = np.ones(len(places), bool), places.tolist()
+    for i in np.flatnonzero(hashes[1:] == hashes[:-1]).tolist():
+        one, other = (text[max(0, place - length + ANCHOR_BYTES):place + length] for place in at[i:i + 2])
+        starts[i + 1] = one != other
+    first = np.flatnonzero(starts)
+    return first, np.append(first[1:], len(places)) - 1
+
+
 def suffix_entry(text: bytes, place: int, length: int) -> bytes:
     """What follows the anchor, filled up to ``length``, and then what precedes it, backwards."""
     before = text[max(0, place - length + ANCHOR_BYTES):place][::-1]
@@ -269,13 +279,15 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
             for digest, text in zip(batch.column("digest"), text_bytes(batch)):
                 places, hashes = anchors(text, length)
                 if len(places):
-                    yield pa.RecordBatch.from_arrays([pa.array([digest.as_py()] * len(places), pa.binary()), pa.array(places), pa.array(hashes)],
-                                                     ["digest", "place", "hash"])
+                    first, last = anchor_runs(text, places, hashes, length)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([digest.as_py()] * len(first), pa.binary()), *map(pa.array, (places[first], places[last], hashes[first]))],
+                        ["digest", "place", "last", "hash"])
 
-    found = materialize(texts.mapInArrow(find, "digest binary, place long, hash long"), "anchors")
-    again = materialize(found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+    found = materialize(texts.mapInArrow(find, "digest binary, place long, last long, hash long"), "anchors")
+    again = materialize(found.groupBy("hash").agg(F.sum(F.when(F.col("last") > F.col("place"), 2).otherwise(1)).alias("n")).where("n > 1")
                         .select("hash", (F.col("n") > MANY_OCCURRENCES).alias("frequent")), "repeated-hashes")
-    candidates = materialize(found.join(again, "hash").groupBy("digest").agg(F.collect_set(F.struct("place", "frequent")).alias("places")), "repeated-anchors")
+    candidates = materialize(found.join(again, "hash").groupBy("digest").agg(F.collect_set(F.struct("place", "last", "frequent")).alias("places")), "repeated-anchors")
     n_shards = 1 + (candidates.agg(F.sum(F.size("places"))).first()[0] or 0) // SHARD_SUFFIXES
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,18 +295,18 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
             shards: dict[int | None, list[bytes]] = {}  # frequent anchors have no shard
             rows = []
             for digest, text, places in zip(batch.column("digest").to_pylist(), text_bytes(batch), batch.column("places").to_pylist()):
-                for place, frequent in map(dict.values, places):
+                for place, last, frequent in map(dict.values, places):
                     entry = suffix_entry(text, place, length)
                     shard = None if frequent else xxhash.xxh32_intdigest(entry[:ANCHOR_BYTES]) % n_shards
-                    shards.setdefault(shard, []).append(entry)
-                    rows.append((None, None, digest, place, xxhash.xxh3_128_digest(entry)))
-            rows += [(shard, write_run(entries), None, None, None) for shard, entries in shards.items()]
+                    shards.setdefault(shard, []).extend([entry] * (1 + (last > place)))
+                    rows.append((None, None, digest, place, last, xxhash.xxh3_128_digest(entry)))
+            rows += [(shard, write_run(entries), None, None, None, None) for shard, entries in shards.items()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.binary()))],
-                ["shard", "run", "digest", "place", "entry"])
+                [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.binary()))],
+                ["shard", "run", "digest", "place", "last", "entry"])
 
     written = materialize(texts.join(candidates, "digest").select("digest", "text", "places")
-                          .mapInArrow(sort, "shard long, run binary, digest binary, place long, entry binary"), "suffix-runs")
+                          .mapInArrow(sort, "shard long, run binary, digest binary, place long, last long, entry binary"), "suffix-runs")
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(repeated_reaches(rows["run"].tolist(), length), columns=["entry", "left", "right"])
@@ -303,8 +315,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                .applyInPandas(merge, "entry binary, left long, right long"))
     if not again.where("frequent").isEmpty():
         reached = reached.union(frequent_reaches(written.where("shard is null and run is not null").select("run"), length))
-    span = F.struct((F.col("place") - F.col("left")).alias("start"), (F.col("place") + F.col("right")).alias("end"))
-    return (written.where("entry is not null").select("digest", "place", "entry").join(reached, "entry")
+    span = F.struct((F.col("place") - F.col("left")).alias("start"), (F.col("last") + F.col("right")).alias("end"))
+    return (written.where("entry is not null").select("digest", "place", "last", "entry").join(reached, "entry")
             .groupBy("digest").agg(F.collect_set(span).alias("spans")))
 
 
@@ -314,7 +326,8 @@ def cut_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Removes each byte that lies in a string of ``length`` bytes which also
     starts anywhere else, in the same document or another. ``kept`` is binary,
     since a cut may fall inside a character. A NULL text is empty; repeated
-    rows are separate documents with the same text.
+    rows are separate documents with the same text. A very long text is handled
+    in one task, which holds it several times over.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.md5("text")))

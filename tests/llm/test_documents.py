@@ -8,11 +8,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
 from starling.llm import lengths, lines, mixing, packing, passages, rules, simhash
+from starling.llm import texts as text_batches
 from starling.llm.tokens import tokenizer_folder
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -184,6 +186,24 @@ def test_passages_around_frequent_anchors_are_cut_alike(docs, monkeypatch):
     assert cut() == expected
 
 
+def test_very_long_and_periodic_texts_are_cut(spark):
+    rng = np.random.default_rng(4)
+    once = "".join(map(chr, rng.integers(97, 123, 700)))
+    rows = ["a" * 10_000_000, once + "ab-" * 300_000 + once[::-1], "c" * 400, "d" * 401, once[::-1][:399] + "a" * 399]
+    found = by_id(passages.cut_repeated_passages(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
+    assert [(found[i]["n_removed"], found[i]["n_spans"]) for i in (0, 2, 3)] == [(10_000_000, 1), (0, 0), (401, 1)]
+    assert bytes(found[1]["kept"]).decode() == once + once[::-1]
+    assert found[4]["n_removed"] == 0
+
+
+def test_slices_are_bounded_in_rows_and_bytes(monkeypatch):
+    monkeypatch.setattr(text_batches, "SLICE_BYTES", 1000)
+    own = ["x" * n for n in (10, 5000, 1, 600, 600, 0, 3)] + ["y"] * 50
+    parts = list(text_batches.slices([pa.record_batch({"text": own})], rows=20))
+    assert [t for p in parts for t in p.column("text").to_pylist()] == own
+    assert all(p.num_rows <= 20 and (p.num_rows == 1 or p.nbytes <= 1000) for p in parts)
+
+
 def test_merged_runs_keep_order_and_common_prefixes():
     rng = np.random.default_rng(2)
     entries = [bytes(rng.integers(97, 99, rng.integers(1, 12)).tolist()) for _ in range(200)]
