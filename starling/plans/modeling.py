@@ -254,23 +254,19 @@ def unseen_keys_in_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out rows whose key value never occurs in the matching training rows.
 
     Test is checked against train, validation against dev (train and test).
-    Each check is an anti join against one key's distinct training values.
+    All checks come from one count of rows per key value and part.
     """
-    from starling.operators.joins import rows_not_in
-    parts = []
-    for holdout, training in (("test", ("train",)), ("validation", ("dev",))):
-        rows = rows_of(spark, data_dir, holdout)
-        train = rows_of(spark, data_dir, *training)
-        n_rows = rows.count()
-        for key in MODEL_KEYS:
-            unseen = rows_not_in(rows.select(key), train.select(key), [key])
-            parts.append(unseen.agg(F.count(F.lit(1)).alias("n_unseen")).select(
-                F.lit(holdout).alias("holdout"), F.lit(key).alias("key_name"),
-                F.col("n_unseen").cast("bigint"), F.lit(n_rows).cast("bigint").alias("n_rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = rows_of(spark, data_dir, "train", "test", "validation")
+    values = rows.select("split", F.explode(F.array(*[
+        F.struct(F.lit(key).alias("key_name"), F.col(key).cast("string").alias("value")) for key in MODEL_KEYS])).alias("key")).select("split", "key.*")
+    in_part = lambda part: F.count(F.when(F.col("split") == part, 1)).alias(part)
+    counts = values.groupBy("key_name", "value").agg(*map(in_part, ("train", "test", "validation")))
+    known = {"test": F.col("train") > 0, "validation": F.col("train") + F.col("test") > 0}
+    total = lambda holdout, key, rows: F.coalesce(F.sum(F.when((F.col("key_name") == key) & rows, F.col(holdout))), F.lit(0)).cast("bigint")
+    checks = [F.struct(F.lit(holdout).alias("holdout"), F.lit(key).alias("key_name"),
+                       total(holdout, key, ~seen).alias("n_unseen"), total(holdout, key, F.lit(True)).alias("n_rows"))
+              for holdout, seen in known.items() for key in MODEL_KEYS]
+    return counts.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
 
 
 # Reference SQL (DuckDB dialect, over views named after the input tables).
