@@ -9,13 +9,14 @@ of every input file, so a changed input is never served from the cache.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.operators.features import build_features
-from starling.operators.materialize import materialize
+from starling.operators.materialize import lasting_root, materialize
 from starling.operators.splits import three_way_split
 from starling.sources.tables import read_catalogue, read_ratings, table_path
 from starling.sources.writers import file_fingerprint
@@ -35,6 +36,15 @@ def _cached(spark: SparkSession, data_dir: str, what: str, names: tuple[str, ...
     return _CACHE[key]
 
 
+def lasting_folder(spark: SparkSession, job: str, data_dir: str, names: tuple[str, ...], *settings) -> str:
+    """A job's folder over these input tables and settings, found again by later applications.
+
+    A changed input file gives another one.
+    """
+    key = hashlib.md5(repr((_fingerprint(spark, data_dir, names), data_dir, settings)).encode()).hexdigest()
+    return f"{lasting_root(spark).rstrip('/')}/jobs/{job}-{key}"
+
+
 @dataclass
 class SplitResult:
     labels: DataFrame

@@ -378,15 +378,20 @@ LAMBDA_SWEEP_SQL = _base_sql() + ",\n" + _tuned_cte("tr") + "\nSELECT lam, rmse
 
 BEST_LAMBDA_SQL = _base_sql() + ",\n" + _tuned_cte("tr") + "\nSELECT lam, rmse FROM best"
 
-FIT_EFFECTS_SQL = _base_sql() + ",\n" + _tuned_cte("tr") + """
-SELECT 0 AS stage, 'mu' AS key_name, CAST(NULL AS VARCHAR) AS key_value, n, mu AS effect FROM fin_mu
-UNION ALL SELECT 1, 'item_id', CAST(item_id AS VARCHAR), n, b FROM fin_b1
-UNION ALL SELECT 2, 'user_id', CAST(user_id AS VARCHAR), n, b FROM fin_b2
-UNION ALL SELECT 3, 'genres', genres, n, b FROM fin_b3
-UNION ALL SELECT 4, 'year_released', CAST(year_released AS VARCHAR), n, b FROM fin_b4
-UNION ALL SELECT 5, 'age_at_rating', CAST(age_at_rating AS VARCHAR), n, b FROM fin_b5
+
+def _effects_sql(p: str) -> str:
+    return f"""
+SELECT 0 AS stage, 'mu' AS key_name, CAST(NULL AS VARCHAR) AS key_value, n, mu AS effect FROM {p}mu
+UNION ALL SELECT 1, 'item_id', CAST(item_id AS VARCHAR), n, b FROM {p}b1
+UNION ALL SELECT 2, 'user_id', CAST(user_id AS VARCHAR), n, b FROM {p}b2
+UNION ALL SELECT 3, 'genres', genres, n, b FROM {p}b3
+UNION ALL SELECT 4, 'year_released', CAST(year_released AS VARCHAR), n, b FROM {p}b4
+UNION ALL SELECT 5, 'age_at_rating', CAST(age_at_rating AS VARCHAR), n, b FROM {p}b5
 """
 
+
+FIT_EFFECTS_SQL = _base_sql() + ",\n" + _tuned_cte("tr") + _effects_sql("fin_")
+
 SCORE_VALIDATION_SQL = _base_sql() + ",\n" + _tuned_cte("tr") + """
 SELECT user_id, item_id, rating, year_released, age_at_rating, genres, p5 AS prediction FROM fin_sc
 """
