@@ -51,11 +51,3 @@ def rows_not_in(df: DataFrame, other: DataFrame, cols: Sequence[str] | None = No
     """
     cols = list(cols or df.columns)
     return join_null_safe(df, other.select(*cols), cols, "left_anti")
-
-
-def append_rows(*dfs: DataFrame) -> DataFrame:
-    """Union by column name that keeps duplicates."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d)
-    return out

@@ -181,6 +181,11 @@ def holdout_split(df: DataFrame, value_col: str = "rating",
     """
     flagged, info = stratified_flag(df, value_col, id_cols, p, seed, salt, flag_col)
     flagged = materialize(flagged, f"{salt}-candidates")
+    return hold_out_known(flagged, keys, flag_col, held_col), info
+
+
+def hold_out_known(flagged: DataFrame, keys: Sequence[str], flag_col: str, held_col: str) -> DataFrame:
+    """``flagged`` with ``held_col``: drawn by ``flag_col``, and every key value occurs among the rows not drawn."""
     kept = flagged.filter(~F.col(flag_col)).withColumn(held_col, F.lit(False))
     drawn = flagged.filter(F.col(flag_col))
     known = F.lit(True)
@@ -189,4 +194,4 @@ def holdout_split(df: DataFrame, value_col: str = "rating",
         drawn = join_null_safe(drawn, seen, [k], "left")
         known = known & F.coalesce(F.col(f"_seen_{k}"), F.lit(False))
     drawn = drawn.withColumn(held_col, known).drop(*[f"_seen_{k}" for k in keys])
-    return kept.unionByName(drawn), info
+    return kept.unionByName(drawn)

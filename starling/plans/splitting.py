@@ -7,10 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.operators import shuffled
 from starling.operators.materialize import materialize
 from starling.operators.splits import RATING_COLUMNS, leaky_inner_split as leaky_rows
 from starling.operators.splits import split_summary as summarize
 from starling.plans.inputs import split_of
+from starling.sources.tables import read_numbered_ratings
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +53,11 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(split_of(spark, data_dir).labels)
 
 
+def shuffled_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hold-out that a sequential seeded shuffle draws from a log with row positions, to compare with older results."""
+    return shuffled.shuffled_holdout(read_numbered_ratings(spark, data_dir))
+
+
 def leaky_inner_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inner training set with all inner candidates appended again, plus test."""
     return leaky_rows(split_of(spark, data_dir).labels)

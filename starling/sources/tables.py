@@ -43,6 +43,12 @@ def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _typed(spark.read.parquet(table_path(data_dir, "ratings")), RATINGS_SCHEMA)
 
 
+def read_numbered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rating log that keeps each row's place in it: log_position and the columns of the typed log."""
+    schema = T.StructType([T.StructField("log_position", T.LongType()), *RATINGS_SCHEMA.fields])
+    return _typed(spark.read.parquet(table_path(data_dir, "numbered_ratings")), schema)
+
+
 def read_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed item catalogue: item_id, title, genres."""
     return _typed(spark.read.parquet(table_path(data_dir, "catalogue")), CATALOGUE_SCHEMA)

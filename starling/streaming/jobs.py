@@ -6,12 +6,12 @@
 * ``rating_histogram``   -- width-0.2 rating bins with fixed edges;
 * ``score_ratings``      -- predictions of a fitted model for arriving lines.
 
-Running aggregates whose keys grow with the data (items) are kept as
-per-batch partial sums appended to batch folders; the current result is the
-sum of the partials, so late rows simply add to their key and a replayed
-batch overwrites its own partials. Aggregates over a small fixed key space
-(years x stars, bins) use Spark's stateful streaming aggregation in complete
-mode and write one snapshot per batch; the newest snapshot is the result.
+Running totals whose keys grow with the data (items) are kept in a table: each
+micro-batch adds its sums to the table of the batch before it, so late rows
+simply add to their key and no state is held in memory. Aggregates over a
+small fixed key space (years x stars, bins) use Spark's stateful streaming
+aggregation in complete mode. Both write one table per batch; the newest is the
+result.
 No watermark is set: late rows are never dropped.
 """
 
@@ -33,7 +33,7 @@ from starling.operators.model import EffectsModel, predict
 from starling.operators.sampling import model_input
 from starling.sources.rating_log import RATING_COLUMNS, classify_rating_lines
 from starling.sources.tables import LINES_SCHEMA, RATINGS_SCHEMA
-from starling.streaming.sources import batch_attempts, read_batches, read_stream, write_batch
+from starling.streaming.sources import latest_attempt, read_batches, read_stream, write_batch
 
 
 @dataclass
@@ -93,21 +93,28 @@ def read_quarantine(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 # --- per-item running statistics ----------------------------------------------
 
-ITEM_PARTIALS = "item_partials"
-PARTIAL_SCHEMA = T.StructType([T.StructField("item_id", T.LongType()),
-                               T.StructField("n", T.LongType()),
-                               T.StructField("total", T.DoubleType())])
+ITEM_TOTALS = "item_totals"
+TOTALS_SCHEMA = T.StructType([T.StructField("item_id", T.LongType()),
+                              T.StructField("n", T.LongType()),
+                              T.StructField("total", T.DoubleType())])
 
 
 def item_stats(spark: SparkSession, source: str, folders: StreamFolders,
                available_now: bool = True, max_files_per_trigger: int | None = None,
                processing_time: str | None = None):
-    """Per-item count and rating sum of each micro-batch, appended as partials."""
+    """Per-item rating count and sum over all batches so far, as one table that every batch writes anew.
+
+    A batch adds its own sums to the table of the batch before it, so a replayed
+    batch gives the same table again. Tables of earlier batches are left in place,
+    for readers that are still at work; all but the newest two may be deleted.
+    """
     ratings = model_input(read_stream(spark, source, RATINGS_SCHEMA, max_files_per_trigger))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
-        write_batch(partial, folders.table(ITEM_PARTIALS), batch_id)
+        added = batch.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+        before = read_latest_snapshot(batch.sparkSession, folders, ITEM_TOTALS, TOTALS_SCHEMA, before=batch_id)
+        totals = before.unionByName(added).groupBy("item_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        write_batch(totals, folders.table(ITEM_TOTALS), batch_id)
 
     writer = ratings.writeStream.foreachBatch(per_batch).option(
         "checkpointLocation", os.path.join(folders.checkpoint, "item-stats"))
@@ -115,10 +122,9 @@ def item_stats(spark: SparkSession, source: str, folders: StreamFolders,
 
 
 def read_item_stats(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """Current per-item count and mean: the sum of all batch partials."""
-    parts = read_batches(spark, folders.table(ITEM_PARTIALS), PARTIAL_SCHEMA)
-    return parts.groupBy("item_id").agg(F.sum("n").cast("bigint").alias("n"), F.sum("total").alias("_t")).select(
-        "item_id", "n", (F.col("_t") / F.col("n")).alias("mean_rating"))
+    """Current per-item count and mean, read from the newest table."""
+    totals = read_latest_snapshot(spark, folders, ITEM_TOTALS, TOTALS_SCHEMA)
+    return totals.select("item_id", "n", (F.col("total") / F.col("n")).alias("mean_rating"))
 
 
 # --- small fixed key spaces: stateful aggregation, one snapshot per batch -------
@@ -130,11 +136,12 @@ def _snapshot_writer(folders: StreamFolders, name: str):
 
 
 def read_latest_snapshot(spark: SparkSession, folders: StreamFolders, name: str,
-                         schema: T.StructType) -> DataFrame:
-    done = batch_attempts(spark, folders.table(name))
-    if not done:
+                         schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The newest batch's table, or the newest of the batches ``before`` one; empty if there is none."""
+    done = latest_attempt(spark, folders.table(name), before)
+    if done is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(done[-1][1])
+    return spark.read.schema(schema).parquet(done)
 
 
 YEARLY = "yearly_counts"

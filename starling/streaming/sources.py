@@ -38,21 +38,25 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(new_attempt(batch_folder(table_dir, batch_id)))
 
 
-def batch_attempts(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
-    """(batch id, complete attempt folder) of every batch with a complete attempt, by batch id."""
-    out = []
-    for name in list_names(spark, table_dir):
-        if name.startswith(f"{BATCH_COLUMN}="):
-            batch_id = int(name.split("=", 1)[1])
+def batch_ids(spark: SparkSession, table_dir: str) -> list[int]:
+    """Ids of all batches that have a folder, whether complete or not, in order."""
+    return sorted(int(name.split("=", 1)[1]) for name in list_names(spark, table_dir) if name.startswith(f"{BATCH_COLUMN}="))
+
+
+def latest_attempt(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
+    """Complete attempt of the newest batch that has one, among those ``before`` a batch if given."""
+    for batch_id in reversed(batch_ids(spark, table_dir)):
+        if before is None or batch_id < before:
             done = complete_attempt(spark, batch_folder(table_dir, batch_id))
             if done is not None:
-                out.append((batch_id, done))
-    return sorted(out)
+                return done
+    return None
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """One complete attempt of every micro-batch of a table (empty frame if none yet)."""
-    folders = [folder for _, folder in batch_attempts(spark, table_dir)]
+    attempts = [complete_attempt(spark, batch_folder(table_dir, b)) for b in batch_ids(spark, table_dir)]
+    folders = [folder for folder in attempts if folder is not None]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
