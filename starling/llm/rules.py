@@ -2,17 +2,21 @@
 
 A fixed cutoff that suits prose in one language rejects whole sources in
 another. Here every group of language and source gets its own bounds, read
-from quantile sketches of the documents in it. Sketches merge, so sparse
-groups take the sketch of their whole language, and no group's rows are ever
-gathered. A document is kept when it passes the base rule and every measure
-lies within its group's bounds.
+from quantile sketches of the documents in it. A sketch counts documents in
+bins whose edges are the same everywhere and lie about 1 % apart, so sketches
+merge by adding counts, a language's sketch is the sum of its sources', and
+results don't depend on how rows are spread over tasks. No group's rows are
+ever gathered: a group has at most a few thousand bins. The fewer documents a
+group has, the nearer its quantiles are drawn to those of its language. A
+document is kept when it passes the base rule and every measure lies within
+its group's bounds.
 
 All steps are DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.llm.texts import read_table
@@ -22,8 +26,10 @@ BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Groups with fewer documents than this take their language's sketch.
-MIN_GROUP_DOCS = 200
+#: A group's quantiles are averaged with its language's, which weigh as much as this many documents.
+LANGUAGE_DOCS = 200
+#: Bins per unit of log(1 + value / least spread): about 1 % of the value and the least spread together.
+BINS = 100
 #: Bounds lie this many times the spread of the group's better half away from its median.
 REACH = 6.0
 #: Measures and the least spread each is given, so that uniform groups keep their ordinary variation.
@@ -76,6 +82,19 @@ def with_measures(counts: DataFrame) -> DataFrame:
         "repeat_share": share("n_repeat_words", "n_words"), "word_length": share("word_chars", "n_words")})
 
 
+def quartiles(sketches: DataFrame, by: list[str]) -> DataFrame:
+    """``*by, n`` and per measure ``<measure>_low`` and ``_middle``: its 25 and 50 % quantiles in the merged sketches."""
+    bins = sketches.groupBy(*by, "measure", "bin").agg(F.sum("n").alias("n"))
+    whole = Window.partitionBy(*by, "measure")
+    bins = bins.withColumn("upto", F.sum("n").over(whole.orderBy("bin"))).withColumn("n", F.sum("n").over(whole))
+    found = [F.max("n").alias("n")]
+    for m, least in MEASURES.items():
+        for name, parts in (("low", 4), ("middle", 2)):
+            reached = (F.col("measure") == m) & (parts * F.col("upto") >= F.col("n"))
+            found.append((F.expm1(F.min(F.when(reached, F.col("bin"))) / BINS) * least).alias(f"{m}_{name}"))
+    return bins.groupBy(*by).agg(*found)
+
+
 def group_bounds(measured: DataFrame) -> DataFrame:
     """(lang, source, bounds): for each measure the lowest and highest value that documents of the group may have.
 
@@ -83,17 +102,19 @@ def group_bounds(measured: DataFrame) -> DataFrame:
     raises these measures, so it widens that half only when most of the group
     is junk.
     """
-    groups = measured.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
-    languages = groups.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"{m}_lang") for m in MEASURES])
+    binned = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.round(F.log1p(F.col(m) / least) * BINS).cast("int").alias("bin"))
+                                 for m, least in MEASURES.items()]))
+    sketches = materialize(measured.select("lang", "source", binned.alias("b")).groupBy("lang", "source", "b.measure", "b.bin")
+                           .agg(F.count("*").alias("n")), "quality-sketches")
+    groups, languages = quartiles(sketches, ["lang", "source"]).alias("g"), quartiles(sketches, ["lang"]).alias("l")
+    own = F.col("g.n") / (F.col("g.n") + LANGUAGE_DOCS)
     bounds = []
     for m, least in MEASURES.items():
-        sketch = F.when(F.col("n") >= MIN_GROUP_DOCS, F.col(m)).otherwise(F.col(f"{m}_lang"))
-        low, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
+        low, middle = (own * F.col(f"g.{m}_{q}") + (1 - own) * F.col(f"l.{m}_{q}") for q in ("low", "middle"))
         reach = REACH * F.greatest(middle - low, F.lit(least))
         bounds.append(F.struct((middle - reach).alias("low"), (middle + reach).alias("high")).alias(m))
-    return (groups.join(languages.withColumnRenamed("lang", "l"), F.col("lang").eqNullSafe(F.col("l")))
-            .select("lang", "source", F.struct(*bounds).alias("bounds")))
+    return (groups.join(languages, F.col("g.lang").eqNullSafe(F.col("l.lang")))
+            .select("g.lang", "g.source", F.struct(*bounds).alias("bounds")))
 
 
 def apply_rules(docs: DataFrame) -> DataFrame:
@@ -101,7 +122,8 @@ def apply_rules(docs: DataFrame) -> DataFrame:
 
     ``base_failed``: fewer than 50 words, or more than half of them in repeated
     windows. ``failed`` names the measures outside the group's bounds. NULL
-    languages and sources are groups of their own.
+    languages and sources are groups of their own. Repeated rows each count and
+    are each judged. Texts are judged whole, however long.
     """
     measured = with_measures(materialize(base_counts(docs), "quality-counts"))
     bounds = materialize(group_bounds(measured), "quality-bounds").toDF("l", "s", "bounds")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -127,6 +128,33 @@ def test_base_counts_of_quality_rules(docs, texts):
         assert not (r["kept"] and r["base_failed"])
 
 
+def test_quality_bounds_follow_language_and_source(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(900):
+        source = "common" if i % 3 else f"rare {i % 7}"
+        words = ["".join(rng.choices("abcdefgh", k=rng.choice([3, 4, 9 if source == "common" else 5]))) for _ in range(60)]
+        rows.append((i, " ".join(words + ["#%" * rng.choice([0, 0, 1, 30])]), [None, "en"][i % 2], source))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = by_id(rules.apply_rules(docs))
+    assert found == by_id(rules.apply_rules(docs.repartition(7, "text")))  # however rows are spread
+
+    def quantile(values, q, least):
+        value = sorted(values)[math.ceil(q * len(values)) - 1]
+        return math.expm1(math.floor(math.log1p(value / least) * rules.BINS + 0.5) / rules.BINS) * least
+
+    for m, least in rules.MEASURES.items():
+        for r in found.values():
+            language = [x[m] for x in found.values() if x["lang"] == r["lang"]]
+            group = [x[m] for x in found.values() if (x["lang"], x["source"]) == (r["lang"], r["source"])]
+            own = len(group) / (len(group) + rules.LANGUAGE_DOCS)
+            low, middle = (own * quantile(group, q, least) + (1 - own) * quantile(language, q, least) for q in (0.25, 0.5))
+            reach = rules.REACH * max(middle - low, least)
+            assert (m in r["failed"]) == (not middle - reach <= r[m] <= middle + reach)
+    assert all(r["kept"] == (not r["base_failed"] and not r["failed"]) for r in found.values())
+    assert 0 < sum(r["kept"] for r in found.values()) < len(rows)
+
+
 def test_shared_lines_go(docs, texts, monkeypatch):
     key = lambda line: lower(line.strip(" \t\n\x0b\x0c\r"))
     holders = Counter(k for t in texts for k in {key(x) for x in (t or "").split("\n")})
