@@ -6,10 +6,10 @@ gets the number and mean of all strictly earlier ratings: overall, of its user
 and of its item. Rows of the same second don't count for each other.
 
 Scale. Running totals over a whole history would put all rows of a popular
-item, or of the table, into one task. So rows are first added up per second,
-and seconds per day. One running total goes over the days and one over the
-seconds within each day, so no window holds more rows than a day has seconds
-or the log has days, however many ratings there are.
+item, or of the table, into one task. So time is cut into periods: a window
+adds up the rows within one period, and what lies before it comes from a much
+smaller table of totals per period. Each of the three pasts moves the rows
+once, to the window, and no join moves them again.
 """
 
 from __future__ import annotations
@@ -19,31 +19,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starling.operators.joins import join_null_safe
-
 DAY = 86_400
+#: Seconds in a period: of all ratings together, and of those of one user or item.
+PERIODS = {"all": DAY, "user": 365 * DAY, "item": 365 * DAY}
 
 
-def earlier_totals(ratings: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
-    """``*keys, ts, <prefix>_n, <prefix>_mean`` over the ratings before each second in which ``keys`` has a row.
+def with_earlier(out: DataFrame, ratings: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
+    """``out`` with ``<prefix>_n`` and ``<prefix>_total`` of the ``ratings`` with the same ``keys`` before each row.
 
-    NULL and NaN ratings have a row here but add nothing; rows without a time have none.
+    ``out`` holds the rows of ``ratings``, all with a time. NULL and NaN ratings add nothing.
     """
-    valid = F.col("rating").isNotNull() & ~F.isnan("rating")
-    seconds = (ratings.filter(F.col("ts").isNotNull()).groupBy(*keys, "ts")
-               .agg(F.count_if(valid).alias("n"), F.coalesce(F.sum(F.when(valid, F.col("rating"))), F.lit(0.0)).alias("total"))
-               .withColumn("_day", F.floor(F.col("ts") / DAY)))
-    days = seconds.groupBy(*keys, "_day").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-
-    def running(window, suffix: str) -> list:
-        before = window.rowsBetween(Window.unboundedPreceding, -1)
-        return [F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}{suffix}") for c in ("n", "total")]
+    period = F.floor(F.col("ts") / PERIODS[prefix]).alias("_period")
+    rating = F.when(~F.isnan("rating"), F.col("rating"))
+    periods = ratings.groupBy(*keys, period).agg(F.count(rating).alias("n"), F.sum(rating).alias("total"))
+    earlier = Window.partitionBy(*keys).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    # What lies before a period enters its window as a row without a time, which sorts first.
+    carried = periods.select(*keys, "_period", *[F.sum(name).over(earlier).alias(f"_{name}") for name in ("n", "total")]).where("_n > 0")
 
-    within = seconds.select(*keys, "ts", "_day", *running(Window.partitionBy(*keys, "_day").orderBy("ts"), ""))
-    earlier_days = days.select(*keys, "_day", *running(Window.partitionBy(*keys).orderBy("_day"), "_days"))
-    n = F.col("n") + F.col("n_days")
-    return join_null_safe(within, earlier_days, [*keys, "_day"], "inner").select(
-        *keys, "ts", n.alias(f"{prefix}_n"), F.when(n > 0, (F.col("total") + F.col("total_days")) / n).alias(f"{prefix}_mean"))
+    before = Window.partitionBy(*keys, "_period").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
+    added = {"n": F.when(rating.isNotNull(), 1), "total": rating}
+    sums = [F.coalesce(F.sum(F.coalesce(f"_{name}", c)).over(before), F.lit(0)).alias(f"{prefix}_{name}") for name, c in added.items()]
+    return (out.select("*", period).unionByName(carried, allowMissingColumns=True)
+            .select(*out.columns, *sums).where("ts IS NOT NULL"))
 
 
 def point_in_time_features(ratings: DataFrame) -> DataFrame:
@@ -51,8 +48,14 @@ def point_in_time_features(ratings: DataFrame) -> DataFrame:
 
     A mean over no rows is NULL. A row without a time has no earlier rows and is earlier than none.
     """
-    out = ratings.select("user_id", "item_id", "rating", "ts")
-    for prefix, keys in (("all", []), ("user", ["user_id"]), ("item", ["item_id"])):
-        out = join_null_safe(out, earlier_totals(ratings, keys, prefix), [*keys, "ts"], "left")
-        out = out.withColumn(f"{prefix}_n", F.coalesce(f"{prefix}_n", F.lit(0)))
-    return out
+    ratings = ratings.select("user_id", "item_id", "rating", "ts")
+    timed = ratings.where("ts IS NOT NULL")
+    pasts = {"all": [], "user": ["user_id"], "item": ["item_id"]}
+    out = timed
+    for prefix, keys in pasts.items():
+        out = with_earlier(out, timed, keys, prefix)
+    untimed = ratings.where("ts IS NULL").select(
+        "*", *[F.lit(0).cast(kind).alias(f"{prefix}_{name}") for prefix in pasts for name, kind in (("n", "long"), ("total", "double"))])
+    mean = lambda prefix: F.when(F.col(f"{prefix}_n") > 0, F.col(f"{prefix}_total") / F.col(f"{prefix}_n"))
+    return out.unionByName(untimed).select(
+        *ratings.columns, *[c for prefix in pasts for c in (F.col(f"{prefix}_n"), mean(prefix).alias(f"{prefix}_mean"))])
