@@ -8,11 +8,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starling.operators import similarity
+from starling.operators import model, similarity
 from starling.operators.concordance import pair_accuracy
 from starling.operators.factors import fit_factors, predict_from_factors
 from starling.operators.model import MODEL_KEYS, fit_effects, predict
 from starling.operators.recommend import best_unrated, ranked_items
+from starling.plans import recommending
 from starling.plans.recommending import backtest_by_year, factor_predictions
 from tests.conftest import assert_same_rows
 
@@ -100,3 +101,14 @@ def test_backtest_equals_a_fit_per_year(spark):
         assert r["rmse"] == pytest.approx(scored.agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)))).first()[0])
         assert (r["n_train"], r["n"]) == (train.count(), test.count())
     assert backtest_by_year(df.where("year_rated = 2000"), 0.7).count() == 0
+
+
+def test_backtest_repeats_no_row_for_later_years(spark, monkeypatch):
+    plans = []
+    for module in (model, recommending):
+        monkeypatch.setattr(module, "materialize", lambda df, label, write=module.materialize: (
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString()), write(df, label))[1])
+    rows = [(4.0, 2000 + k % 4, k % 3, k % 5, "a", 1990, 7) for k in range(40)]
+    df = spark.createDataFrame(rows, "rating double, year_rated int, item_id long, user_id long, genres string, year_released int, age_at_rating int")
+    assert backtest_by_year(df, 0.7).count() == 3
+    assert plans and not [plan for plan in plans if "(year_rated" in plan and "< tested" in plan]
