@@ -285,3 +285,17 @@ def test_empty_tables_give_empty_results(nothing):
     assert lines.dedup_lines(nothing).count() == 0
     assert passages.cut_repeated_passages(nothing).count() == 0
     assert mixing.score_documents(nothing, nothing).count() == 0
+
+
+def test_first_mixer_weights_come_from_all_training_documents(spark):
+    texts = [" ".join(f"w{(k * k + j * (k % 5)) % 37}" for j in range(12)) for k in range(700)]
+    docs = spark.createDataFrame([(k, text) for k, text in enumerate(texts)], "doc_id long, text string").repartition(5)
+    vocabulary = mixing.frequent_vocabulary(mixing.word_counts(docs))
+    held = spark.sparkContext.broadcast(vocabulary)
+    odds = mixing.bit_odds(docs, held)
+    found = mixing.mixer_weights(docs, held, spark.sparkContext.broadcast(odds))
+    for depth, (slots, bits) in enumerate(mixing.Reading([text.encode() for text in texts], vocabulary).slots()):
+        x = odds[slots].astype("f8")
+        one = 1 / (1 + np.exp(-x.mean(0)))
+        step = np.linalg.solve((x * one * (1 - one)) @ x.T + np.eye(len(x)), x @ (bits - one))
+        assert found[:, depth] == pytest.approx(1 / len(x) + step, abs=1e-3)
