@@ -5,8 +5,9 @@ their bytes overlap, and bytes at which tokens of both end cut the text into
 groups that can be exchanged for one another. How often two ids are linked in
 the whole corpus tells which id of one vocabulary stands for one of the other.
 
-Texts are encoded once and kept as ids, in two bytes each. A first pass aligns
-blocks of documents and counts each block's pairs of ids.
+Texts are encoded once and kept as ids, in two bytes each. A block is a run of
+documents in one task, so a first pass over the written ids aligns the blocks and
+counts each one's pairs of ids without a shuffle.
 The distinct pairs get a minimal perfect hash, so that the counts of all blocks
 are dense vectors, which are summed as a tree. Then each block gets the counts
 of its own pairs, and a second pass aligns its documents again and looks their
@@ -21,6 +22,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -160,22 +162,39 @@ def _row(*values: object, names: str) -> pa.Table:
 
 
 def _encode_texts(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known = vocabularies(folder)
+    """Ids of all texts; ``block`` becomes the task's number followed by that of the block within the task."""
+    known, size = vocabularies(folder), 0
     for batch in slices(batches, 200):
-        a, b = zip(*[encode(text, known) for text in texts(batch)])
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("block"), pa.array(a, pa.binary()), pa.array(b, pa.binary())],
+        found = texts(batch)
+        a, b = zip(*[encode(text, known) for text in found])
+        *before, size = accumulate(map(len, found), initial=size)
+        block = [task << 32 | start // BLOCK_BYTES for task, start in zip(batch.column("block").to_pylist(), before)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(block, pa.int64()), pa.array(a, pa.binary()), pa.array(b, pa.binary())],
                                          names=["doc_id", "block", "a", "b"])
 
 
-def _alignments(docs: pa.Table, known: Vocabularies) -> Iterator[Alignment]:
+def _alignments(docs: pa.Table | pa.RecordBatch, known: Vocabularies) -> Iterator[Alignment]:
     for a, b in zip(docs.column("a"), docs.column("b")):
         yield align(a.as_py(), b.as_py(), known)
 
 
-def _count_pairs(folder: str, docs: pa.Table) -> pa.Table:
-    found = [alignment.pairs for alignment in _alignments(docs, vocabularies(folder))]
+def _block_counts(block: int, found: list[np.ndarray]) -> pa.RecordBatch:
     pairs, counts = np.unique(np.concatenate(found), return_counts=True)
-    return pa.table({"block": np.full(len(pairs), docs.column("block")[0].as_py()), "pair": pairs, "n": counts})
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), block)), pa.array(pairs), pa.array(counts)], names=["block", "pair", "n"])
+
+
+def _count_pairs(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(block, pair, n) for each run of documents of one block; a block read by two tasks has two counts of a pair."""
+    known, current, found = vocabularies(folder), None, []
+    for batch in batches:
+        for block, alignment in zip(batch.column("block").to_pylist(), _alignments(batch, known)):
+            if block != current and found:
+                yield _block_counts(current, found)
+                found = []
+            current = block
+            found.append(alignment.pairs)
+    if found:
+        yield _block_counts(current, found)
 
 
 def _hash_shard(distinct: pa.Table) -> pa.Table:
@@ -237,17 +256,14 @@ def align_vocabularies(docs: DataFrame, folder: str | None = None) -> DataFrame:
     whole. ``folder`` holds the vocabulary files.
     """
     folder = folder or tokenizer_folder()
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // BLOCK_BYTES
-    blocked = materialize(docs.select("doc_id", "text", F.expr(f"pmod(xxhash64(doc_id), {blocks})").alias("block")).mapInArrow(
+    blocked = materialize(docs.select("doc_id", "text", F.spark_partition_id().cast("long").alias("block")).mapInArrow(
         lambda batches: _encode_texts(folder, batches), "doc_id long, block long, a binary, b binary"), "token-ids")
 
-    counted = materialize(blocked.groupBy("block").applyInArrow(
-        lambda table: _count_pairs(folder, table), "block long, pair long, n long"), "pair-counts")
-    counted = counted.withColumn("shard", F.shiftright("pair", 16) % SHARDS).withColumn("part", F.expr(f"block DIV {FAN_IN}"))
+    counted = materialize(blocked.mapInArrow(lambda batches: _count_pairs(folder, batches), "block long, pair long, n long"), "pair-counts")
+    parts = 1 + blocked.agg(F.count_distinct("block")).first()[0] // FAN_IN
+    counted = counted.withColumn("shard", F.shiftright("pair", 16) % SHARDS).withColumn("part", F.expr(f"pmod(xxhash64(block), {parts})"))
     hashed = materialize(counted.select("shard", "pair").distinct().groupBy("shard").applyInArrow(
         _hash_shard, "shard long, levels array<binary>, keys array<long>"), "pair-hashes")
-    parts = 1 + (blocks - 1) // FAN_IN
     every_part = docs.sparkSession.range(parts).select(F.col("id").alias("part"))
 
     by_part = counted.groupBy("shard", "part")

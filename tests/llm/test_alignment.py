@@ -68,6 +68,14 @@ def test_every_link_and_group(spark, docs, texts, monkeypatch, block_bytes):
     assert sorted(tuple(r) for r in alignment.align_vocabularies(docs).collect()) == expected_rows(texts)
 
 
+def test_pairs_are_counted_without_a_shuffle_of_the_ids(spark, docs, monkeypatch):
+    plans = {}
+    monkeypatch.setattr(alignment, "materialize", lambda df, label, write=alignment.materialize: (
+        plans.update({label: df._jdf.queryExecution().executedPlan().toString()}), write(df, label))[1])
+    alignment.align_vocabularies(docs)
+    assert "Exchange" not in plans["pair-counts"] and "InArrow" in plans["pair-counts"]
+
+
 def test_odd_texts(spark):
     odd = ["\u2581", "a\u2581b", "ﬁne  ①", "e\u0301", "\x00\x7f", "👩‍👩‍👧", "<0x41> <s> <unk>", " ", "x" * 5000, "один два " * 100_000]
     assert sorted(tuple(r) for r in alignment.align_vocabularies(as_table(spark, odd)).collect()) == expected_rows(odd)
