@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from starling.functions.hashing import sample_digest
+from starling.operators import sampling, splits
 from starling.operators.materialize import materialize
 from starling.operators.sampling import quota, stratified_flag, with_row_id
 from starling.operators.splits import three_way_split
@@ -90,6 +91,20 @@ def test_split_properties(spark, odd):
     assert info["outer"]["breaks"] == sorted(info["outer"]["breaks"])
 
 
+def test_a_split_writes_its_rows_once(spark, tiny, monkeypatch):
+    sizes = {}
+
+    def counted(df, label, write=materialize):
+        written = write(df, label)
+        sizes[label] = written.count()
+        return written
+    for module in (sampling, splits):
+        monkeypatch.setattr(module, "materialize", counted)
+    labels, _ = three_way_split(read_ratings(spark, tiny))
+    assert labels.count() == sizes.pop("model-input")
+    assert sizes and max(sizes.values()) < labels.count() / 10
+
+
 def test_any_rating_can_be_split(spark):
     values = [1.0, 4.5, -3.0, 1e13, -1e300, float("inf"), float("-inf")]
     rows = [(u, i, values[(u * i) % 7], None) for u in range(30) for i in range(10)]
