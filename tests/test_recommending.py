@@ -39,6 +39,15 @@ def test_similarities_do_not_depend_on_the_blocks(spark, monkeypatch, block_item
     assert_same_rows([tuple(r) for r in found.collect()], expected, places=5)
 
 
+def test_only_the_most_similar_items_leave_a_pair_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_ITEMS", 50)
+    rows = [(u, i, float((u * i) % 5)) for u in range(6) for i in range(200)]
+    centred = similarity.centred_ratings(spark.createDataFrame(rows, RATINGS))
+    assert similarity.packed_ratings(centred, blocks=5, shares=2).count() <= 5 * 2
+    found = similarity.block_candidates(centred, k=2).groupBy("item_id").count().agg(F.max("count")).first()[0]
+    assert found <= 2 * (1 + 200 // 50 + 1)
+
+
 def test_one_rating_per_user_makes_nothing_similar(spark):
     assert similarity.similar_items(spark.createDataFrame([(1, 1, 5.0), (2, 1, 3.0), (3, 2, 3.0)], RATINGS)).count() == 0
 
